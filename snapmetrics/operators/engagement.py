@@ -77,7 +77,8 @@ def contributions(photos: DataFrame, likes: DataFrame, comments: DataFrame, peri
     return posts.unionByName(given_likes).unionByName(given_comments).unionByName(received)
 
 
-def _sum_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
+def sum_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Sum the five counts per key."""
     return rows.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in COUNTS])
 
 
@@ -102,14 +103,20 @@ def _periods_array(aggregated: DataFrame) -> Column:
 def period_engagement(
     users: DataFrame, photos: DataFrame, likes: DataFrame, comments: DataFrame, period: PeriodFn, period_name: str
 ) -> DataFrame:
-    """Scored and ranked engagement for every account and every active period.
+    """Scored and ranked engagement for every account and every active period."""
+    aggregated = sum_counts(contributions(photos, likes, comments, period), ["user_id", "period"])
+    return rank_periods(users, aggregated, period_name)
 
-    The account x period grid is made by exploding the small list of active periods on
-    each account row (no join); the counts are joined on (user_id, period), which is
+
+def rank_periods(users: DataFrame, aggregated: DataFrame, period_name: str) -> DataFrame:
+    """Zero-fill (account x active period) from per-(user_id, period) counts, then score and rank.
+
+    ``aggregated`` has one row per (user_id, period) with the five counts; its periods
+    are the active periods. The grid is made by exploding the small list of active
+    periods on each account row (no join); the counts are joined on (user_id, period),
     unique on both sides. Ranks come from counts per distinct score (see
     ``snapmetrics.functions.ranking``), never from a window over all accounts.
     """
-    aggregated = _sum_counts(contributions(photos, likes, comments, period), ["user_id", "period"])
     grid = users.select(F.col("id").alias("user_id")).withColumn("period", F.explode(_periods_array(aggregated)))
     filled = grid.join(aggregated, ["user_id", "period"], "left").select(
         "user_id", "period", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in COUNTS]
@@ -143,7 +150,7 @@ def lifetime_engagement(users: DataFrame, photos: DataFrame, likes: DataFrame, c
     no lifetime row either.
     """
     rows = contributions(photos, likes, comments, month_of_year).where(F.col("period").isNotNull())
-    per_user = _sum_counts(rows, ["user_id"])
+    per_user = sum_counts(rows, ["user_id"])
     any_event = (
         photos.select(F.lit(1).alias("_e")).unionByName(likes.select(F.lit(1).alias("_e")))
         .unionByName(comments.select(F.lit(1).alias("_e"))).limit(1).agg(F.count(F.lit(1))).scalar()

@@ -1,0 +1,68 @@
+"""Changelog of the deduplicated like table, maintained from the raw like stream.
+
+A like is a (user_id, photo_id) pair timed by its earliest known time. A replay may
+carry an earlier time (rows arrive late) or none at all, so the time of a like can
+move. The stateful operator keeps each pair's current earliest time and emits a
+changelog row ``(pair, time, delta)``: +1 for the first version, and -1 / +1 when a
+replay moves the time earlier. Summing deltas per (pair, time) gives the current
+table; summing them per hour or month gives counts that follow every move.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+CHANGELOG_SCHEMA = "user_id long, photo_id long, created_at timestamp_ntz, delta long"
+_STATE_SCHEMA = "earliest_micros long"
+
+
+def _versions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    earliest = None
+    for batch in batches:
+        times = batch["created_at"].dropna()
+        if len(times):
+            low = times.min()
+            earliest = low if earliest is None or low < earliest else earliest
+    new = None if earliest is None else int(pd.Timestamp(earliest).value // 1000)
+    rows = []
+    if not state.exists:
+        rows.append((new, 1))
+        state.update((new,))
+    else:
+        (old,) = state.get
+        if new is not None and (old is None or new < old):
+            rows += [(old, -1), (new, 1)]
+            state.update((new,))
+    if rows:
+        times = [pd.NaT if t is None else pd.Timestamp(t * 1000) for t, _ in rows]
+        yield pd.DataFrame(
+            {
+                "user_id": [key[0]] * len(rows),
+                "photo_id": [key[1]] * len(rows),
+                "created_at": pd.Series(times, dtype="datetime64[ns]"),
+                "delta": [d for _, d in rows],
+            }
+        )
+
+
+def like_changelog(likes_stream: DataFrame) -> DataFrame:
+    """Append-only changelog stream of the deduplicated like table."""
+    pairs = likes_stream.where(F.col("user_id").isNotNull() & F.col("photo_id").isNotNull())
+    return pairs.groupBy("user_id", "photo_id").applyInPandasWithState(
+        _versions, CHANGELOG_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def current_likes(changelog: DataFrame) -> DataFrame:
+    """The deduplicated like table from its changelog: one row per pair."""
+    return (
+        changelog.groupBy("user_id", "photo_id", "created_at")
+        .agg(F.sum("delta").alias("_n"))
+        .where(F.col("_n") > 0)
+        .select("user_id", "photo_id", "created_at")
+    )

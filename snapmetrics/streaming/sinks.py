@@ -1,0 +1,41 @@
+"""Exactly-once sinks for maintained results.
+
+``UpsertLog`` receives, per micro-batch, the new value of every key that changed and
+commits it through a ``ResultStore`` under the batch id. A replayed batch commits the
+same rows again under the same name, and readers take the newest commit per batch
+and the value from the latest batch per key, so replays never double count.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from snapmetrics.sources.store import ResultStore
+
+
+class UpsertLog:
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.store = ResultStore(spark, root)
+        self.schema = schema
+
+    def write_batch(self, frame: DataFrame, batch_id: int) -> None:
+        self.store.write(f"batch_{batch_id:012d}", frame.withColumn("_batch", F.lit(batch_id).cast("long")))
+
+    def changes(self) -> DataFrame:
+        """All committed per-batch rows, with their batch id."""
+        paths = [r["path"] for _, r in sorted(self.store.latest().items())]
+        schema = T.StructType([*self.schema.fields, T.StructField("_batch", T.LongType())])
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def current(self, keys: Sequence[str]) -> DataFrame:
+        """The latest value of every key."""
+        values = [f.name for f in self.schema.fields if f.name not in keys]
+        latest = self.changes().groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_v"))
+        return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
