@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from snapmetrics.functions import labels
 from snapmetrics.functions.numeric import weighted_units
-from snapmetrics.functions.ranking import with_rank
+from snapmetrics.functions.ranking import score_ranks
 from snapmetrics.operators.facts import distinct_likes
 
 COUNTS = ("total_posts", "likes_given", "comments_given", "likes_got", "comments_got")
@@ -108,20 +108,58 @@ def period_engagement(
     return rank_periods(users, aggregated, period_name)
 
 
+def materialize(frame: DataFrame) -> DataFrame:
+    """Checkpoint a relation that several branches read, in the session's shared folder.
+
+    The per-(account, period) counts feed the period list, the rank table and the
+    grid; each branch is optimized differently, so without a checkpoint the counts
+    would be recomputed for each. The checkpoint also cuts the lineage, so a lost
+    executor does not send the job back to the raw events.
+    """
+    from snapmetrics.session import shared_folder
+
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint(eager=True)
+
+
+def _ranked_by_active(
+    filled: DataFrame, active: DataFrame, partition_by: list[str], out: str
+) -> DataFrame:
+    """Rank ``filled`` rows by ``_halves`` descending, from the scores of ``active`` rows.
+
+    ``active`` holds exactly the rows of ``filled`` with a positive score; every other
+    row of ``filled`` scores 0. The rank table is built from active rows only: one row
+    per distinct positive score (rank = 1 + active rows scoring higher) plus one row
+    per partition for score 0 (rank = 1 + active rows in the partition). ``filled`` is
+    joined to it once; rows without a match (a partition with no active row) rank 1.
+    """
+    positive = score_ranks(active, "_halves", partition_by, out=out)
+    zero = active.groupBy(*partition_by).agg((F.count(F.lit(1)) + F.lit(1)).cast("long").alias(out))
+    table = positive.unionByName(zero.withColumn("_halves", F.lit(0).cast("long")))
+    keys = partition_by + ["_halves"]
+    return filled.join(table, keys, "left").withColumn(out, F.coalesce(F.col(out), F.lit(1).cast("long")))
+
+
 def rank_periods(users: DataFrame, aggregated: DataFrame, period_name: str) -> DataFrame:
     """Zero-fill (account x active period) from per-(user_id, period) counts, then score and rank.
 
     ``aggregated`` has one row per (user_id, period) with the five counts; its periods
     are the active periods. The grid is made by exploding the small list of active
     periods on each account row (no join); the counts are joined on (user_id, period),
-    unique on both sides. Ranks come from counts per distinct score (see
-    ``snapmetrics.functions.ranking``), never from a window over all accounts.
+    unique on both sides. Ranks come from counts per distinct score of the active rows
+    (see ``snapmetrics.functions.ranking``), never from a window over all accounts.
     """
-    grid = users.select(F.col("id").alias("user_id")).withColumn("period", F.explode(_periods_array(aggregated)))
-    filled = grid.join(aggregated, ["user_id", "period"], "left").select(
-        "user_id", "period", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in COUNTS]
-    ).withColumn("_halves", _score_halves())
-    ranked = with_rank(filled, "_halves", partition_by=["period"], out="engagement_rank")
+    user_ids = users.select(F.col("id").alias("user_id"))
+    scored = materialize(aggregated.withColumn("_halves", _score_halves()))
+    active = scored.where(F.col("period").isNotNull()).join(user_ids, "user_id", "left_semi")
+    grid = user_ids.withColumn("period", F.explode(_periods_array(scored)))
+    filled = grid.join(scored, ["user_id", "period"], "left").select(
+        "user_id",
+        "period",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in COUNTS],
+        F.coalesce("_halves", F.lit(0)).cast("long").alias("_halves"),
+    )
+    ranked = _ranked_by_active(filled, active, ["period"], "engagement_rank")
     return ranked.select(
         "user_id",
         F.col("period").alias(period_name),
@@ -147,22 +185,25 @@ def lifetime_engagement(users: DataFrame, photos: DataFrame, likes: DataFrame, c
     Equal to summing the monthly rows per account, without building the grid: events
     without a time are dropped, counts are summed per account, and accounts without
     events get zeros. When no event exists at all there is no monthly row and hence
-    no lifetime row either.
+    no lifetime row either; a semi join against a one-row existence table keeps the
+    accounts only when some event exists.
     """
     rows = contributions(photos, likes, comments, month_of_year).where(F.col("period").isNotNull())
-    per_user = sum_counts(rows, ["user_id"])
+    per_user = materialize(sum_counts(rows, ["user_id"]).withColumn("_halves", _score_halves()))
+    user_ids = users.select(F.col("id").alias("user_id"))
     any_event = (
         photos.select(F.lit(1).alias("_e")).unionByName(likes.select(F.lit(1).alias("_e")))
-        .unionByName(comments.select(F.lit(1).alias("_e"))).limit(1).agg(F.count(F.lit(1))).scalar()
+        .unionByName(comments.select(F.lit(1).alias("_e"))).limit(1)
     )
-    filled = (
-        users.select(F.col("id").alias("user_id"))
-        .where(any_event > 0)
-        .join(per_user, "user_id", "left")
-        .select("user_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in COUNTS])
-        .withColumn("_halves", _score_halves())
+    # One row at most, so the broadcast is bounded.
+    present = user_ids.withColumn("_e", F.lit(1)).join(F.broadcast(any_event), "_e", "left_semi").drop("_e")
+    active = per_user.join(user_ids, "user_id", "left_semi")
+    filled = present.join(per_user, "user_id", "left").select(
+        "user_id",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in COUNTS],
+        F.coalesce("_halves", F.lit(0)).cast("long").alias("_halves"),
     )
-    ranked = with_rank(filled, "_halves", out="engagement_rank")
+    ranked = _ranked_by_active(filled, active, [], "engagement_rank")
     return ranked.select(
         "user_id",
         *COUNTS,
