@@ -185,18 +185,17 @@ def lifetime_engagement(users: DataFrame, photos: DataFrame, likes: DataFrame, c
     Equal to summing the monthly rows per account, without building the grid: events
     without a time are dropped, counts are summed per account, and accounts without
     events get zeros. When no event exists at all there is no monthly row and hence
-    no lifetime row either; a semi join against a one-row existence table keeps the
-    accounts only when some event exists.
+    no lifetime row either; a scalar test on at most one event row keeps the accounts
+    only when some event exists.
     """
     rows = contributions(photos, likes, comments, month_of_year).where(F.col("period").isNotNull())
     per_user = materialize(sum_counts(rows, ["user_id"]).withColumn("_halves", _score_halves()))
     user_ids = users.select(F.col("id").alias("user_id"))
     any_event = (
         photos.select(F.lit(1).alias("_e")).unionByName(likes.select(F.lit(1).alias("_e")))
-        .unionByName(comments.select(F.lit(1).alias("_e"))).limit(1)
+        .unionByName(comments.select(F.lit(1).alias("_e"))).limit(1).agg(F.count(F.lit(1))).scalar()
     )
-    # One row at most, so the broadcast is bounded.
-    present = user_ids.withColumn("_e", F.lit(1)).join(F.broadcast(any_event), "_e", "left_semi").drop("_e")
+    present = user_ids.where(any_event > 0)
     active = per_user.join(user_ids, "user_id", "left_semi")
     filled = present.join(per_user, "user_id", "left").select(
         "user_id",
@@ -212,6 +211,28 @@ def lifetime_engagement(users: DataFrame, photos: DataFrame, likes: DataFrame, c
     )
 
 
+def lifetime_from_monthly(monthly: DataFrame) -> DataFrame:
+    """Lifetime engagement from an already computed monthly table.
+
+    Cheaper than starting from the events when the monthly table is stored: it has
+    one row per account and active month. Counts of the NULL month are left out, and
+    every account of the monthly table keeps a row, zero-filled.
+    """
+    timed = F.col("month").isNotNull()
+    per_user = monthly.groupBy("user_id").agg(
+        *[F.sum(F.when(timed, F.col(c)).otherwise(F.lit(0))).cast("long").alias(c) for c in COUNTS]
+    ).withColumn("_halves", _score_halves())
+    filled = materialize(per_user)
+    active = filled.where(F.col("_halves") > 0)
+    ranked = _ranked_by_active(filled, active, [], "engagement_rank")
+    return ranked.select(
+        "user_id",
+        *COUNTS,
+        (F.col("_halves").cast("double") / F.lit(2.0)).alias("total_engagement"),
+        "engagement_rank",
+    )
+
+
 def engagement_category(lifetime: DataFrame) -> DataFrame:
     """Add the lifetime engagement band used for re-engagement work."""
     halves = (F.col("total_engagement") * F.lit(2.0)).cast("long")

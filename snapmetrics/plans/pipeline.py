@@ -14,9 +14,8 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from snapmetrics.operators import activity, content, engagement, facts, graph, marketing, quality
+from snapmetrics.operators import activity, content, engagement, graph, marketing, quality
 from snapmetrics.session import shared_folder
 from snapmetrics.sources import batch, ingest
 from snapmetrics.sources.store import ResultStore
@@ -56,11 +55,12 @@ def audit_into(store: ResultStore, tables: SocialTables) -> DataFrame:
 ENGAGEMENT_VIEWS = ("user_activity_summary", "monthly_engagement", "lifetime_engagement")
 
 
-def _view_frames(t: SocialTables) -> dict[str, Callable[[], DataFrame]]:
+def _view_frames(t: SocialTables, store: ResultStore) -> dict[str, Callable[[], DataFrame]]:
+    """The shared relations; lifetime engagement is summed from the stored monthly table."""
     return {
         "user_activity_summary": lambda: activity.user_activity_summary(t.users, t.photos, t.likes, t.comments),
         "monthly_engagement": lambda: engagement.monthly_engagement(t.users, t.photos, t.likes, t.comments),
-        "lifetime_engagement": lambda: engagement.lifetime_engagement(t.users, t.photos, t.likes, t.comments),
+        "lifetime_engagement": lambda: engagement.lifetime_from_monthly(store.read("monthly_engagement")),
     }
 
 
@@ -71,15 +71,11 @@ def publish_views(store: ResultStore, tables: SocialTables) -> DataFrame:
     Returns (view_name, row_count).
     """
     spark = store.spark
-    for name, make in _view_frames(tables).items():
-        store.write(name, make())
+    counts = []
+    for name, make in _view_frames(tables, store).items():
+        counts.append((name, store.write(name, make())["rows"]))
         store.read(name).createOrReplaceTempView(name)
-    counts = [store.read(n).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("view_name"), "row_count")
-              for n in ENGAGEMENT_VIEWS]
-    out = counts[0]
-    for frame in counts[1:]:
-        out = out.unionByName(frame)
-    return out
+    return spark.createDataFrame(counts, "view_name string, row_count bigint")
 
 
 def publish_engagement_views(spark: SparkSession, path: str, output_root: str | None = None) -> DataFrame:
@@ -120,7 +116,7 @@ def analysis_steps(t: SocialTables, store: ResultStore) -> list[tuple[str, Calla
     return [
         ("user_activity_summary", lambda: activity.user_activity_summary(t.users, t.photos, t.likes, t.comments)),
         ("monthly_engagement", lambda: engagement.monthly_engagement(t.users, t.photos, t.likes, t.comments)),
-        ("lifetime_engagement", lambda: engagement.lifetime_engagement(t.users, t.photos, t.likes, t.comments)),
+        ("lifetime_engagement", lambda: engagement.lifetime_from_monthly(read("monthly_engagement"))),
         ("user_activity_type", lambda: activity.user_activity_type(read("user_activity_summary"))),
         ("top_engagement_user", lambda: activity.top_engagement_user(read("user_activity_summary"))),
         ("engagement_rate_per_post", lambda: activity.engagement_rate_per_post(read("user_activity_summary"))),

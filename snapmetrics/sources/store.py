@@ -36,18 +36,24 @@ class ResultStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._log: list[dict] | None = None
 
     def _commits_path(self) -> str:
         return f"{self.root}/_commits"
 
-    def commits(self) -> list[dict]:
-        """All commit records, oldest first."""
-        try:
-            frame = self.spark.read.schema(_RECORD).json(self._commits_path())
-            rows = frame.collect()
-        except AnalysisException:
-            return []
-        return sorted((r.asDict() for r in rows), key=lambda r: r["seq"])
+    def commits(self, refresh: bool = False) -> list[dict]:
+        """All commit records, oldest first.
+
+        The log is read once per store object; commits made through this object are
+        added as they happen. ``refresh`` rereads it (to see other writers).
+        """
+        if self._log is None or refresh:
+            try:
+                rows = self.spark.read.schema(_RECORD).json(self._commits_path()).collect()
+            except AnalysisException:
+                rows = []
+            self._log = sorted((r.asDict() for r in rows), key=lambda r: r["seq"])
+        return list(self._log)
 
     def latest(self, run: str | None = None) -> dict[str, dict]:
         """Newest commit per name, optionally only those of one run."""
@@ -62,7 +68,9 @@ class ResultStore:
 
     def commit(self, name: str, path: str, rows: int, run: str = "") -> dict:
         record = {"name": name, "path": path, "rows": int(rows), "seq": time.time_ns(), "run": run}
+        self.commits()
         self.spark.createDataFrame([record], _RECORD).coalesce(1).write.mode("append").json(self._commits_path())
+        self._log.append(record)
         return record
 
     def write(self, name: str, frame: DataFrame, run: str = "") -> dict:

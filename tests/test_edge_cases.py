@@ -212,3 +212,11 @@ def test_audience_lookup_ignores_case(spark):
     df = spark.createDataFrame([("FOOD",), ("Sunset",), ("hair",), ("other",)], "t string")
     got = [r[0] for r in df.select(labels.audience_type(F.col("t"))).collect()]
     assert got == ["Food Lovers", "Travel Enthusiasts", "Fashion Audience", "General Users"]
+
+
+def test_lifetime_from_monthly_keeps_accounts_with_only_untimed_events(spark):
+    t = tables(spark, users=users(2), photos=[(1, "u", 1, None)], likes=[(2, 1, None)])
+    monthly = engagement.monthly_engagement(t.users, t.photos, t.likes, t.comments)
+    derived = rows(engagement.lifetime_from_monthly(monthly), "user_id")
+    direct = rows(engagement.lifetime_engagement(t.users, t.photos, t.likes, t.comments), "user_id")
+    assert derived == direct == [(1, 0, 0, 0, 0, 0, 0.0, 1), (2, 0, 0, 0, 0, 0, 0.0, 1)]

@@ -63,3 +63,14 @@ def test_engagement_invariants(spark, data_root):
     assert summed.select(*cols).exceptAll(lifetime.select(*cols)).count() == 0
     summary = act.user_activity_summary(t.users, t.photos, t.likes, t.comments)
     assert summary.count() == lifetime.count() == t.users.count()
+
+
+@pytest.mark.parametrize("data_set", ["sf0.01", "odd"])
+def test_lifetime_from_monthly_equals_lifetime(spark, data_root, data_set):
+    from snapmetrics.operators import engagement as ops
+    from snapmetrics.sources.tables import load_tables
+
+    t = load_tables(spark, f"{data_root}/{data_set}")
+    direct = ops.lifetime_engagement(t.users, t.photos, t.likes, t.comments)
+    derived = ops.lifetime_from_monthly(ops.monthly_engagement(t.users, t.photos, t.likes, t.comments))
+    assert direct.exceptAll(derived).count() == 0 and derived.exceptAll(direct).count() == 0
