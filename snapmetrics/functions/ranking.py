@@ -1,36 +1,66 @@
-"""Ranking without moving every row to one task.
+"""Ranks and global positions without moving every row to one task.
 
 ``rank()`` over a window with no partition, or with a handful of partitions such as
 twelve months, sends all rows of a partition to a single task. Ranks only depend on
-how many rows hold each score, so these helpers first count rows per distinct score
-(a distributed aggregate), rank that small table with a window, and join the rank
-back on the score. Scores are integers, so ties are exact.
+how many rows hold each score, so ranking first counts rows per distinct score (a
+distributed aggregate) and then needs a running total over the distinct scores in
+descending order:
 
 * standard rank (ties share, gaps follow): ``1 + rows with a strictly higher score``
 * dense rank (ties share, no gaps): the position of the score among distinct scores
+
+The running total is itself distributed (``running_totals``): the table is sorted with
+a range partitioning and checkpointed, each partition's total is summed, a small table
+with one row per (partition, group) turns those into offsets, and each partition adds
+its offset to a running sum computed inside the partition.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def running_totals(
+    frame: DataFrame, weight: str, order_by: Sequence[Column], group_by: Sequence[str] = (), out: str = "before"
+) -> DataFrame:
+    """Add ``out`` = sum of ``weight`` over the rows before each row, per group, in a total order.
+
+    ``order_by`` must order rows totally within a group. The rows are sorted by
+    (group, order) into range partitions and checkpointed, which fixes each row's
+    partition and position; the sum of earlier partitions of the same group comes
+    from a table with one row per (partition, group), which is bounded by the
+    partition count times the group count.
+    """
+    from snapmetrics.session import shared_folder
+
+    shared_folder(frame.sparkSession)
+    groups = list(group_by)
+    fixed = frame.orderBy(*[F.col(g).asc_nulls_first() for g in groups], *order_by).checkpoint(eager=True)
+    located = fixed.withColumns({"_part": F.spark_partition_id(), "_pos": F.monotonically_increasing_id()})
+    per_part = located.groupBy("_part", *groups).agg(F.sum(weight).alias("_part_sum"))
+    earlier = Window.partitionBy(*[F.col(g) for g in groups]).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select("_part", *groups, F.coalesce(F.sum("_part_sum").over(earlier), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy("_part", *groups).orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+    cond = [F.col("_l._part") == F.col("_o._part")] + [F.col(f"_l.{g}").eqNullSafe(F.col(f"_o.{g}")) for g in groups]
+    # One row per (partition, group): bounded by partitions x groups.
+    with_offsets = located.alias("_l").join(F.broadcast(offsets.alias("_o")), cond, "inner").select("_l.*", "_o._offset")
+    before = F.col("_offset") + F.coalesce(F.sum(weight).over(inside), F.lit(0))
+    return with_offsets.withColumn(out, before.cast("long")).drop("_part", "_pos", "_offset")
+
+
 def score_ranks(
     frame: DataFrame, score: str, partition_by: Sequence[str] = (), dense: bool = False, out: str = "rank"
 ) -> DataFrame:
     """Table of (partition columns, score, rank) for every distinct score of ``frame``."""
     parts = list(partition_by)
     counts = frame.groupBy(*parts, score).agg(F.count(F.lit(1)).alias("_rows"))
-    order = Window.partitionBy(*parts).orderBy(F.col(score).desc())
-    if dense:
-        rank = F.row_number().over(order)
-    else:
-        above = F.sum("_rows").over(order.rowsBetween(Window.unboundedPreceding, -1))
-        rank = F.lit(1) + F.coalesce(above, F.lit(0))
-    return counts.select(*parts, score, rank.cast("long").alias(out))
+    weight = F.lit(1) if dense else F.col("_rows")
+    weighted = counts.withColumn("_w", weight.cast("long"))
+    totals = running_totals(weighted, "_w", [F.col(score).desc()], parts, out="_before")
+    return totals.select(*parts, score, (F.col("_before") + F.lit(1)).cast("long").alias(out))
 
 
 def with_rank(

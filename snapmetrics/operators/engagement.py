@@ -122,22 +122,36 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint(eager=True)
 
 
+# Zero-score rows are spread over this many join keys so that no task receives all
+# idle accounts of a period.
+ZERO_SALT = 256
+
+
 def _ranked_by_active(
     filled: DataFrame, active: DataFrame, partition_by: list[str], out: str
 ) -> DataFrame:
     """Rank ``filled`` rows by ``_halves`` descending, from the scores of ``active`` rows.
 
     ``active`` holds exactly the rows of ``filled`` with a positive score; every other
-    row of ``filled`` scores 0. The rank table is built from active rows only: one row
-    per distinct positive score (rank = 1 + active rows scoring higher) plus one row
-    per partition for score 0 (rank = 1 + active rows in the partition). ``filled`` is
-    joined to it once; rows without a match (a partition with no active row) rank 1.
+    row of ``filled`` scores 0. Positive scores get their rank from a table with one
+    row per distinct positive score (rank = 1 + active rows scoring higher). Rows
+    scoring 0, usually most accounts, would all share one join key, so they are given
+    distinct negative salt keys that match nothing and take the rank of their
+    partition from a table with one row per partition (1 + active rows in it). A
+    partition without active rows ranks everyone 1.
     """
-    positive = score_ranks(active, "_halves", partition_by, out=out)
-    zero = active.groupBy(*partition_by).agg((F.count(F.lit(1)) + F.lit(1)).cast("long").alias(out))
-    table = positive.unionByName(zero.withColumn("_halves", F.lit(0).cast("long")))
-    keys = partition_by + ["_halves"]
-    return filled.join(table, keys, "left").withColumn(out, F.coalesce(F.col(out), F.lit(1).cast("long")))
+    positive = score_ranks(active, "_halves", partition_by, out=out).withColumnRenamed("_halves", "_key")
+    zero = active.groupBy(*partition_by).agg((F.count(F.lit(1)) + F.lit(1)).cast("long").alias("_zero_rank"))
+    salt = F.lit(-1) - F.pmod(F.xxhash64("user_id"), F.lit(ZERO_SALT))
+    keyed = filled.withColumn("_key", F.when(F.col("_halves") > 0, F.col("_halves")).otherwise(salt))
+    joined = keyed.join(positive, [*partition_by, "_key"], "left")
+    if partition_by:
+        # One row per period: bounded by the number of active periods.
+        joined = joined.join(F.broadcast(zero), partition_by, "left")
+    else:
+        joined = joined.withColumn("_zero_rank", zero.select("_zero_rank").scalar())
+    rank = F.when(F.col("_halves") > 0, F.col(out)).otherwise(F.coalesce("_zero_rank", F.lit(1)))
+    return joined.withColumn(out, rank.cast("long")).drop("_key", "_zero_rank")
 
 
 def rank_periods(users: DataFrame, aggregated: DataFrame, period_name: str) -> DataFrame:

@@ -6,9 +6,10 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapmetrics.functions.ranking import running_totals
 from snapmetrics.sources.store import ResultStore
 
 
@@ -26,33 +27,13 @@ def stamp_load_time(batch: DataFrame, load_time: dt.datetime, column: str = "cre
 def assign_ids(frame: DataFrame, order_by: Sequence[Column], id_column: str = "id", start: int = 1) -> DataFrame:
     """Consecutive surrogate ids ``start, start+1, ...`` following a total order.
 
-    The rows are range-partitioned by the order and checkpointed, which fixes both the
-    partition boundaries and the order inside each partition. Each partition's offset
-    is the number of rows in the partitions before it (a table with one row per
-    partition), and a row's id is its offset plus its position in the partition.
-    ``order_by`` must be a total order (end with a unique column) for ids to be
-    reproducible.
+    A row's id is ``start`` plus the number of rows before it, computed as a
+    distributed running count (see ``snapmetrics.functions.ranking.running_totals``):
+    no task ever holds more than one range partition. ``order_by`` must be a total
+    order (end with a unique column) for ids to be reproducible.
     """
-    spark = frame.sparkSession
-    from snapmetrics.session import shared_folder
-
-    shared_folder(spark)
-    fixed = frame.orderBy(*order_by).checkpoint(eager=True)
-    positioned = fixed.withColumns(
-        {"_part": F.spark_partition_id(), "_pos": F.monotonically_increasing_id()}
-    ).withColumn("_pos", F.col("_pos") - F.shiftleft(F.col("_part").cast("long"), 33))
-    sizes = positioned.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_part",
-        F.coalesce(
-            F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-    )
-    # One row per partition: the broadcast is bounded by the partition count.
-    numbered = positioned.join(F.broadcast(offsets), "_part")
-    return numbered.select(
-        *frame.columns, (F.col("_offset") + F.col("_pos") + F.lit(start)).cast("long").alias(id_column)
-    )
+    counted = running_totals(frame.withColumn("_one", F.lit(1)), "_one", order_by, out="_before")
+    return counted.select(*frame.columns, (F.col("_before") + F.lit(start)).cast("long").alias(id_column))
 
 
 def replace_value(frame: DataFrame, column: str, old: str, new: str) -> DataFrame:
