@@ -34,11 +34,10 @@ def running_totals(
     from a table with one row per (partition, group), which is bounded by the
     partition count times the group count.
     """
-    from snapmetrics.session import shared_folder
+    from snapmetrics.session import checkpoint
 
-    shared_folder(frame.sparkSession)
     groups = list(group_by)
-    fixed = frame.orderBy(*[F.col(g).asc_nulls_first() for g in groups], *order_by).checkpoint(eager=True)
+    fixed = checkpoint(frame.orderBy(*[F.col(g).asc_nulls_first() for g in groups], *order_by))
     located = fixed.withColumns({"_part": F.spark_partition_id(), "_pos": F.monotonically_increasing_id()})
     per_part = located.groupBy("_part", *groups).agg(F.sum(weight).alias("_part_sum"))
     earlier = Window.partitionBy(*[F.col(g) for g in groups]).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

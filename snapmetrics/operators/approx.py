@@ -3,7 +3,8 @@
 * Hashtag reach: one HLL sketch of likers and commenters per post, unioned per tag.
   A viral post is one sketch, not millions of rows, when it meets the tag table.
 * Like quantiles: ``percentile_approx`` with a rank error of 1/accuracy.
-* Monthly active accounts: HyperLogLog++ per calendar month.
+* Monthly active accounts: one HLL sketch per calendar month. The sketch starts in an
+  exact list mode and only turns into registers once a month has many accounts.
 * Top liked posts: exact per-post counts and a distributed top-k, well within the
   allowed error and no more expensive than a sketch at this grain.
 """
@@ -19,8 +20,8 @@ from snapmetrics.operators.facts import distinct_likes, named_tag_uses
 
 # log2 of HLL buckets for hashtag reach: relative standard error about 0.8%.
 REACH_LG_K = 14
-# Relative standard deviation of the monthly distinct-account estimate.
-MONTHLY_RSD = 0.005
+# log2 of HLL buckets for monthly active accounts: relative standard error about 0.4%.
+MONTHLY_LG_K = 16
 # Rank accuracy of like quantiles: rank error at most 1/10000.
 QUANTILE_ACCURACY = 10000
 
@@ -62,5 +63,5 @@ def approx_monthly_active_users(photos: DataFrame, likes: DataFrame, comments: D
         .where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
     )
     return events.groupBy(year_month(F.col("created_at")).alias("year_month")).agg(
-        F.approx_count_distinct("user_id", MONTHLY_RSD).alias("active_users")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", MONTHLY_LG_K)).cast("long").alias("active_users")
     )

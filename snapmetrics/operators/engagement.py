@@ -116,10 +116,9 @@ def materialize(frame: DataFrame) -> DataFrame:
     would be recomputed for each. The checkpoint also cuts the lineage, so a lost
     executor does not send the job back to the raw events.
     """
-    from snapmetrics.session import shared_folder
+    from snapmetrics.session import checkpoint
 
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint(eager=True)
+    return checkpoint(frame)
 
 
 # Zero-score rows are spread over this many join keys so that no task receives all
@@ -193,29 +192,56 @@ def year_month_engagement(users: DataFrame, photos: DataFrame, likes: DataFrame,
     return period_engagement(users, photos, likes, comments, year_month, "year_month")
 
 
-def lifetime_engagement(users: DataFrame, photos: DataFrame, likes: DataFrame, comments: DataFrame) -> DataFrame:
-    """Each account's engagement summed over all months, rescored and ranked globally.
+def _lifetime_per_user(photos: DataFrame, likes: DataFrame, comments: DataFrame) -> DataFrame:
+    """Five counts and score halves per account that has any timed event."""
+    rows = contributions(photos, likes, comments, month_of_year).where(F.col("period").isNotNull())
+    return sum_counts(rows, ["user_id"]).withColumn("_halves", _score_halves())
 
-    Equal to summing the monthly rows per account, without building the grid: events
-    without a time are dropped, counts are summed per account, and accounts without
-    events get zeros. When no event exists at all there is no monthly row and hence
-    no lifetime row either; a scalar test on at most one event row keeps the accounts
-    only when some event exists.
+
+def _all_accounts(users: DataFrame, photos: DataFrame, likes: DataFrame, comments: DataFrame, per_user: DataFrame) -> DataFrame:
+    """Every account with its counts from ``per_user``, zero-filled.
+
+    When no event exists at all there is no monthly row and hence no lifetime row
+    either; a scalar test on at most one event row keeps the accounts only when some
+    event exists.
     """
-    rows = contributions(photos, likes, comments, month_of_year).where(F.col("period").isNotNull())
-    per_user = materialize(sum_counts(rows, ["user_id"]).withColumn("_halves", _score_halves()))
     user_ids = users.select(F.col("id").alias("user_id"))
     any_event = (
         photos.select(F.lit(1).alias("_e")).unionByName(likes.select(F.lit(1).alias("_e")))
         .unionByName(comments.select(F.lit(1).alias("_e"))).limit(1).agg(F.count(F.lit(1))).scalar()
     )
     present = user_ids.where(any_event > 0)
-    active = per_user.join(user_ids, "user_id", "left_semi")
-    filled = present.join(per_user, "user_id", "left").select(
+    return present.join(per_user, "user_id", "left").select(
         "user_id",
         *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in COUNTS],
         F.coalesce("_halves", F.lit(0)).cast("long").alias("_halves"),
     )
+
+
+def lifetime_totals(users: DataFrame, photos: DataFrame, likes: DataFrame, comments: DataFrame) -> DataFrame:
+    """Each account's engagement summed over all months and rescored, without the rank.
+
+    The same rows as ``lifetime_engagement`` minus ``engagement_rank``, as one lazy
+    plan: reports that only need the counts or the score (influencer and ambassador
+    scores, categories, profiles) leave the ranking stages out entirely.
+    """
+    filled = _all_accounts(users, photos, likes, comments, _lifetime_per_user(photos, likes, comments))
+    return filled.select(
+        "user_id", *COUNTS, (F.col("_halves").cast("double") / F.lit(2.0)).alias("total_engagement")
+    )
+
+
+def lifetime_engagement(users: DataFrame, photos: DataFrame, likes: DataFrame, comments: DataFrame) -> DataFrame:
+    """Each account's engagement summed over all months, rescored and ranked globally.
+
+    Equal to summing the monthly rows per account, without building the grid: events
+    without a time are dropped, counts are summed per account, and accounts without
+    events get zeros.
+    """
+    per_user = materialize(_lifetime_per_user(photos, likes, comments))
+    user_ids = users.select(F.col("id").alias("user_id"))
+    active = per_user.join(user_ids, "user_id", "left_semi")
+    filled = _all_accounts(users, photos, likes, comments, per_user)
     ranked = _ranked_by_active(filled, active, [], "engagement_rank")
     return ranked.select(
         "user_id",

@@ -101,6 +101,8 @@ def engagement_prediction(
     users: DataFrame, photos: DataFrame, likes: DataFrame, comments: DataFrame, follows: DataFrame
 ) -> tuple[PipelineModel, DataFrame]:
     """Train on 80% of accounts; return the model and its predictions for the held-out 20%."""
-    rows = training_set(users, photos, likes, comments, follows).checkpoint(eager=True)
+    from snapmetrics.session import checkpoint
+
+    rows = checkpoint(training_set(users, photos, likes, comments, follows))
     model = fit(rows.where(~F.col("held_out")))
     return model, predict(model, rows.where(F.col("held_out")))

@@ -64,7 +64,7 @@ def user_engagement_profile(tables: SocialTables) -> DataFrame:
     """
     t = tables
     summary = activity.user_activity_type(activity.user_activity_summary(t.users, t.photos, t.likes, t.comments))
-    category = engagement.engagement_category(engagement.lifetime_engagement(t.users, t.photos, t.likes, t.comments))
+    category = engagement.engagement_category(engagement.lifetime_totals(t.users, t.photos, t.likes, t.comments))
     interests = marketing.dominant_interests(marketing.user_tag_affinity(t.likes, t.comments, t.photo_tags, t.tags))
     return (
         t.users.select(F.col("id").alias("user_id"), "username")

@@ -9,7 +9,7 @@ from snapmetrics.sources.tables import SocialTables, load_tables
 
 
 def _lifetime(t: SocialTables) -> DataFrame:
-    return engagement.lifetime_engagement(t.users, t.photos, t.likes, t.comments)
+    return engagement.lifetime_totals(t.users, t.photos, t.likes, t.comments)
 
 
 def _affinity(t: SocialTables) -> DataFrame:

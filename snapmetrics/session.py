@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -46,3 +47,19 @@ def shared_folder(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Write ``frame`` to the shared folder and return it read back, with lineage cut.
+
+    A reliable checkpoint writes in a second job after the one that computes the rows;
+    persisting first lets that job read the computed blocks instead of recomputing
+    the whole input. The blocks are released once the files exist, so a lost executor
+    costs nothing: the result is read from the shared folder.
+    """
+    shared_folder(frame.sparkSession)
+    frame.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return frame.checkpoint(eager=True)
+    finally:
+        frame.unpersist()
