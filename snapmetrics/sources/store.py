@@ -16,7 +16,8 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _RECORD = T.StructType(
@@ -76,9 +77,10 @@ class ResultStore:
     def write(self, name: str, frame: DataFrame, run: str = "") -> dict:
         """Write ``frame`` as the new version of ``name`` and commit it; returns the record."""
         path = self.new_attempt_path(name)
-        frame.write.parquet(path)
-        rows = self.spark.read.parquet(path).count()
-        return self.commit(name, path, rows, run)
+        # The row count is observed while the rows are written, not by a second scan.
+        written = Observation(f"rows_{uuid.uuid4().hex}")
+        frame.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+        return self.commit(name, path, written.get["rows"], run)
 
     def read(self, name: str) -> DataFrame:
         record = self.latest().get(name)
