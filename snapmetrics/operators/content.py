@@ -169,3 +169,45 @@ def platform_totals(users: DataFrame, photos: DataFrame, likes: DataFrame, comme
         distinct_likes(likes).agg(F.count(F.lit(1))).scalar().alias("total_likes"),
         comments.agg(F.count(F.lit(1))).scalar().alias("total_comments"),
     )
+
+
+def hashtag_trend_by_month(
+    photos: DataFrame, photo_tags: DataFrame, tags: DataFrame, likes: DataFrame, comments: DataFrame
+) -> DataFrame:
+    """Per hashtag and calendar month 'YYYY-MM': tagged posts, likes and comments on them.
+
+    Each event is dated by its own time: a post by its creation, a like or comment on
+    a tagged post by when it was given, so a post keeps drawing engagement into later
+    months. A like counts once per (account, post); events without a time are left
+    out. One row per (tag_name, year_month) with any post, like or comment, with
+    ``total_engagement`` = likes + comments.
+
+    Posts, likes and comments are folded to one row per (post, month) before the
+    tag table is joined, so a viral post meets it as a handful of monthly rows.
+    """
+    month = F.date_format("created_at", "yyyy-MM")
+    post_rows = photos.where(F.col("id").isNotNull() & F.col("created_at").isNotNull()).select(
+        F.col("id").alias("photo_id"), month.alias("year_month"), F.lit(1).alias("_p"), F.lit(0).alias("_l"), F.lit(0).alias("_c")
+    )
+    like_rows = distinct_likes(likes).where(F.col("created_at").isNotNull()).select(
+        "photo_id", month.alias("year_month"), F.lit(0).alias("_p"), F.lit(1).alias("_l"), F.lit(0).alias("_c")
+    )
+    comment_rows = comments.where(F.col("photo_id").isNotNull() & F.col("created_at").isNotNull()).select(
+        "photo_id", month.alias("year_month"), F.lit(0).alias("_p"), F.lit(0).alias("_l"), F.lit(1).alias("_c")
+    )
+    per_post_month = (
+        post_rows.unionByName(like_rows)
+        .unionByName(comment_rows)
+        .groupBy("photo_id", "year_month")
+        .agg(F.sum("_p").alias("_p"), F.sum("_l").alias("_l"), F.sum("_c").alias("_c"))
+    )
+    return (
+        per_post_month.join(tagged_posts(photo_tags, tags), "photo_id")
+        .groupBy("tag_name", "year_month")
+        .agg(
+            F.sum("_p").cast("long").alias("posts"),
+            F.sum("_l").cast("long").alias("likes"),
+            F.sum("_c").cast("long").alias("comments"),
+        )
+        .withColumn("total_engagement", F.col("likes") + F.col("comments"))
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapmetrics.operators.facts import distinct_follows
@@ -80,3 +80,30 @@ def follow_backs(follows: DataFrame) -> DataFrame:
         F.least("t_lo", "t_hi").alias("first_follow_time"),
         F.greatest("t_lo", "t_hi").alias("follow_back_time"),
     )
+
+
+def follower_growth_by_month(follows: DataFrame) -> DataFrame:
+    """New and cumulative followers per followed account and calendar month 'YYYY-MM'.
+
+    A follow edge counts once, in the month of its earliest known time; edges without
+    any time are left out. One row per (account, month) in which the account gained a
+    follower: ``new_followers`` in that month and ``total_followers`` up to and
+    including it.
+
+    The edges are folded per (account, month) before anything is keyed by account
+    alone, with partial aggregation on each task, so an account followed by a third
+    of the network reaches the running total as one row per month of history.
+    """
+    monthly = (
+        distinct_follows(follows)
+        .where(F.col("created_at").isNotNull())
+        .groupBy(F.col("followee_id").alias("user_id"), F.date_format("created_at", "yyyy-MM").alias("year_month"))
+        .agg(F.count(F.lit(1)).alias("new_followers"))
+    )
+    so_far = Window.partitionBy("user_id").orderBy("year_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return monthly.select(
+        "user_id",
+        "year_month",
+        F.col("new_followers").cast("long").alias("new_followers"),
+        F.sum("new_followers").over(so_far).cast("long").alias("total_followers"),
+    )

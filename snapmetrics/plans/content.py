@@ -70,3 +70,9 @@ def platform_totals(spark: SparkSession, path: str) -> DataFrame:
     """Accounts, posts, likes and comments on the platform."""
     t = load_tables(spark, path)
     return content.platform_totals(t.users, t.photos, t.likes, t.comments)
+
+
+def hashtag_trend_by_month(spark: SparkSession, path: str) -> DataFrame:
+    """Tagged posts, likes and comments per hashtag and calendar month."""
+    t = load_tables(spark, path)
+    return content.hashtag_trend_by_month(t.photos, t.photo_tags, t.tags, t.likes, t.comments)

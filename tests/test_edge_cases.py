@@ -220,3 +220,38 @@ def test_lifetime_from_monthly_keeps_accounts_with_only_untimed_events(spark):
     derived = rows(engagement.lifetime_from_monthly(monthly), "user_id")
     direct = rows(engagement.lifetime_engagement(t.users, t.photos, t.likes, t.comments), "user_id")
     assert derived == direct == [(1, 0, 0, 0, 0, 0, 0.0, 1), (2, 0, 0, 0, 0, 0, 0.0, 1)]
+
+
+def test_follower_growth_counts_each_edge_once_in_its_first_month(spark):
+    jan, feb, mar = dt.datetime(2020, 1, 5), dt.datetime(2020, 2, 5), dt.datetime(2021, 3, 5)
+    t = tables(
+        spark,
+        follows=[
+            (1, 9, feb), (1, 9, jan), (1, 9, None),  # replays: counted once, in January
+            (2, 9, feb),
+            (3, 9, mar), (4, 9, mar),
+            (5, 9, None),  # never timed: left out
+            (1, 8, feb),
+        ],
+    )
+    got = rows(graph.follower_growth_by_month(t.follows), "user_id", "year_month")
+    assert got == [(8, "2020-02", 1, 1), (9, "2020-01", 1, 1), (9, "2020-02", 1, 2), (9, "2021-03", 2, 4)]
+
+
+def test_hashtag_trend_dates_each_event_by_its_own_time(spark):
+    jan, feb = dt.datetime(2020, 1, 5), dt.datetime(2020, 2, 5)
+    t = tables(
+        spark,
+        photos=[(1, "a", 1, jan), (2, "b", 1, feb), (3, "c", 1, None)],
+        tags=[(1, "beach", T0), (2, "sunset", T0)],
+        photo_tags=[(1, 1), (1, 1), (2, 1), (3, 1), (1, 2), (4, 2)],
+        likes=[(5, 1, feb), (5, 1, jan), (6, 1, None), (7, 3, feb), (8, 2, feb)],
+        comments=[(1, "x", 5, 1, feb), (2, "y", 6, 4, jan), (3, "z", 6, 2, None)],
+    )
+    got = rows(content.hashtag_trend_by_month(t.photos, t.photo_tags, t.tags, t.likes, t.comments), "tag_name", "year_month")
+    assert got == [
+        ("beach", "2020-01", 1, 1, 0, 1),
+        ("beach", "2020-02", 1, 2, 1, 3),
+        ("sunset", "2020-01", 1, 1, 1, 2),
+        ("sunset", "2020-02", 0, 0, 1, 1),
+    ]
