@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapmetrics.functions import labels
 from snapmetrics.functions.numeric import ratio_units, round_ratio
-from snapmetrics.operators.facts import photo_engagement, tag_uses
+from snapmetrics.operators.facts import distinct_likes, photo_engagement, tag_uses
 
 
 def user_activity_summary(users: DataFrame, photos: DataFrame, likes: DataFrame, comments: DataFrame) -> DataFrame:
@@ -119,3 +119,53 @@ def users_without_posts(users: DataFrame, photos: DataFrame) -> DataFrame:
     """Accounts that have never posted."""
     owners = photos.where(F.col("user_id").isNotNull()).select(F.col("user_id").alias("id")).distinct()
     return users.join(owners, "id", "left_anti").select(F.col("id").alias("user_id"), "username")
+
+
+def _month_index(ts: Column) -> Column:
+    """Months since year 0 of a timestamp: consecutive integers across year ends."""
+    return F.year(ts) * F.lit(12) + F.month(ts) - F.lit(1)
+
+
+def signup_cohort_retention(users: DataFrame, photos: DataFrame, likes: DataFrame, comments: DataFrame) -> DataFrame:
+    """Share of each sign-up month's accounts that were active in each later month.
+
+    An account's cohort is the calendar month of its creation; it is active in a month
+    when it posted, liked or commented then (a like timed by its earliest known time).
+    Accounts or events without a time are left out, and so is activity dated before
+    the account's sign-up month. One row per (cohort_month, activity_month) with any
+    active account: ``months_since_signup``, ``cohort_size``, ``active_users`` and
+    ``retention`` = active_users / cohort_size, rounded half up to 4 places.
+
+    Activity is reduced to distinct (account, month) pairs first, partially on each
+    task, so a very active account weighs one row per month in the later joins.
+    """
+    cohorts = users.where(F.col("id").isNotNull() & F.col("created_at").isNotNull()).select(
+        F.col("id").alias("user_id"), _month_index(F.col("created_at")).alias("_cohort")
+    )
+    sizes = cohorts.groupBy("_cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    events = (
+        photos.select("user_id", "created_at")
+        .unionByName(distinct_likes(likes).select("user_id", "created_at"))
+        .unionByName(comments.select("user_id", "created_at"))
+        .where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
+    )
+    active = events.select("user_id", _month_index(F.col("created_at")).alias("_active")).distinct()
+    per_month = (
+        active.join(cohorts, "user_id")
+        .where(F.col("_active") >= F.col("_cohort"))
+        .groupBy("_cohort", "_active")
+        .agg(F.count(F.lit(1)).alias("active_users"))
+        .join(sizes, "_cohort")
+    )
+
+    def label(index: Column) -> Column:
+        return F.format_string("%04d-%02d", F.floor(index / F.lit(12)).cast("int"), (F.pmod(index, F.lit(12)) + F.lit(1)).cast("int"))
+
+    return per_month.select(
+        label(F.col("_cohort")).alias("cohort_month"),
+        label(F.col("_active")).alias("activity_month"),
+        (F.col("_active") - F.col("_cohort")).cast("long").alias("months_since_signup"),
+        F.col("cohort_size").cast("long").alias("cohort_size"),
+        F.col("active_users").cast("long").alias("active_users"),
+        round_ratio(F.col("active_users"), F.col("cohort_size"), 4).alias("retention"),
+    )

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapmetrics.functions.numeric import round_ratio
 from snapmetrics.schema import ALL_TABLES, SOCIAL_TABLES, TABLES
 from snapmetrics.sources.tables import SocialTables
 
@@ -224,3 +225,37 @@ def audit_summary(findings: dict[str, DataFrame]) -> DataFrame:
             )
         )
     return _union(frames)
+
+
+def comment_text_quality(comments: DataFrame) -> DataFrame:
+    """Length, emptiness and repetition of each account's comment texts, for moderation.
+
+    One row per account with a comment: ``comments`` (rows), ``empty_comments`` (text
+    missing or only spaces), ``repeated_comments`` (non-empty comments whose text,
+    ignoring case, the account already wrote, on any post), ``avg_length`` (mean
+    characters per comment, a missing text counting 0, rounded half up to 2 places)
+    and ``max_length``.
+
+    The distinct texts are counted by Spark's two-phase distinct aggregation, keyed
+    by (account, text) first, so an account with a third of all comments is spread
+    over many tasks before its texts are counted.
+    """
+    text = F.col("comment_text")
+    empty = text.isNull() | (F.trim(text) == F.lit(""))
+    length = F.coalesce(F.char_length(text), F.lit(0))
+    per_user = comments.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("comments"),
+        F.count_if(empty).alias("empty_comments"),
+        F.count_if(~empty).alias("_non_empty"),
+        F.count_distinct(F.when(~empty, F.lower(text))).alias("_texts"),
+        F.sum(length).alias("_chars"),
+        F.max(length).alias("max_length"),
+    )
+    return per_user.select(
+        "user_id",
+        F.col("comments").cast("long").alias("comments"),
+        F.col("empty_comments").cast("long").alias("empty_comments"),
+        (F.col("_non_empty") - F.col("_texts")).cast("long").alias("repeated_comments"),
+        round_ratio(F.col("_chars"), F.col("comments"), 2).alias("avg_length"),
+        F.col("max_length").cast("long").alias("max_length"),
+    )

@@ -56,3 +56,9 @@ def users_without_posts(spark: SparkSession, path: str) -> DataFrame:
     """Accounts that never posted."""
     t = load_tables(spark, path)
     return activity.users_without_posts(t.users, t.photos)
+
+
+def signup_cohort_retention(spark: SparkSession, path: str) -> DataFrame:
+    """Share of each sign-up month's accounts active in each later month."""
+    t = load_tables(spark, path)
+    return activity.signup_cohort_retention(t.users, t.photos, t.likes, t.comments)

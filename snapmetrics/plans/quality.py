@@ -46,3 +46,8 @@ def orphan_rows(spark: SparkSession, path: str) -> DataFrame:
 def column_violations(spark: SparkSession, path: str) -> DataFrame:
     """Missing required values and over-long strings."""
     return quality.column_violations(load_tables(spark, path))
+
+
+def comment_text_quality(spark: SparkSession, path: str) -> DataFrame:
+    """Length, emptiness and repetition profile of each account's comments."""
+    return quality.comment_text_quality(load_tables(spark, path).comments)

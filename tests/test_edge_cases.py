@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from snapmetrics.functions import labels
 from snapmetrics.functions.numeric import round_ratio
 from snapmetrics.functions.ranking import with_rank
-from snapmetrics.operators import activity, content, engagement, graph, marketing
+from snapmetrics.operators import activity, content, engagement, graph, marketing, quality
 from tests.builders import T0, tables, users
 
 
@@ -255,3 +255,37 @@ def test_hashtag_trend_dates_each_event_by_its_own_time(spark):
         ("sunset", "2020-01", 1, 1, 1, 2),
         ("sunset", "2020-02", 0, 0, 1, 1),
     ]
+
+
+def test_cohort_retention_counts_accounts_once_per_month_after_sign_up(spark):
+    dec, jan, feb = dt.datetime(2019, 12, 20), dt.datetime(2020, 1, 5), dt.datetime(2020, 2, 5)
+    t = tables(
+        spark,
+        users=[(1, "a", dec), (2, "b", dec), (3, "c", dec), (4, "d", jan), (5, "e", None)],
+        photos=[(1, "p", 1, dec), (2, "q", 1, jan), (3, "r", 4, dec)],  # user 4 posted before signing up
+        likes=[(1, 3, jan), (2, 1, feb), (2, 1, jan), (5, 1, jan)],  # user 2's replay keeps its January time
+        comments=[(1, "x", 3, 2, None), (2, "y", 4, 1, feb)],
+    )
+    got = rows(activity.signup_cohort_retention(t.users, t.photos, t.likes, t.comments), "cohort_month", "activity_month")
+    assert got == [
+        ("2019-12", "2019-12", 0, 3, 1, 0.3333),
+        ("2019-12", "2020-01", 1, 3, 2, 0.6667),
+        ("2020-01", "2020-02", 1, 1, 1, 1.0),
+    ]
+
+
+def test_comment_quality_counts_empty_and_repeated_texts(spark):
+    t = tables(
+        spark,
+        comments=[
+            (1, "Nice", 1, 1, T0),
+            (2, "nice", 1, 2, T0),  # the same text in other letter case, on another post
+            (3, "   ", 1, 1, T0),  # only spaces
+            (4, "", 1, 3, T0),
+            (5, "NICE", 1, 1, T0),
+            (6, "ok", 2, 1, T0),
+            (7, "hello", None, 1, T0),  # no author: left out
+        ],
+    )
+    got = rows(quality.comment_text_quality(t.comments), "user_id")
+    assert got == [(1, 5, 2, 2, 3.0, 4), (2, 1, 0, 0, 2.0, 2)]
