@@ -289,3 +289,23 @@ def test_comment_quality_counts_empty_and_repeated_texts(spark):
     )
     got = rows(quality.comment_text_quality(t.comments), "user_id")
     assert got == [(1, 5, 2, 2, 3.0, 4), (2, 1, 0, 0, 2.0, 2)]
+
+
+def test_binned_ranks_equal_window_ranks_over_wide_scores(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    rng = random.Random(7)
+    data = []
+    for i in range(3000):
+        group = rng.choice(["a", "b", None])
+        score = rng.choice([rng.randint(-50, 50), rng.randint(0, 10**9), 0, 12345])
+        data.append((i, group, score))
+    df = spark.createDataFrame(data, "user_id long, g string, score long")
+    w = Window.partitionBy("g").orderBy(F.col("score").desc())
+    expected = rows(df.select("user_id", F.rank().over(w), F.dense_rank().over(w)), "user_id")
+    got_rank = with_rank(df, "score", partition_by=["g"]).select("user_id", "rank")
+    got_dense = with_rank(df, "score", partition_by=["g"], dense=True).select("user_id", F.col("rank").alias("dense"))
+    got = rows(got_rank.join(got_dense, "user_id"), "user_id")
+    assert got == expected
