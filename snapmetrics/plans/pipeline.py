@@ -36,8 +36,8 @@ def _output_root(spark: SparkSession, job: str, output_root: str | None, key: st
 def data_quality_audit(spark: SparkSession, path: str, output_root: str | None = None) -> DataFrame:
     """Run every audit, store each finding list and the summary; return the summary.
 
-    The summary is computed from the stored finding lists, so no check runs twice.
-    The input tables are only read.
+    The finding lists are committed together, and the summary is computed from the
+    stored lists, so no check runs twice. The input tables are only read.
     """
     store = ResultStore(spark, _output_root(spark, "data_quality_audit", output_root))
     return audit_into(store, load_tables(spark, path))
@@ -45,8 +45,7 @@ def data_quality_audit(spark: SparkSession, path: str, output_root: str | None =
 
 def audit_into(store: ResultStore, tables: SocialTables) -> DataFrame:
     checks = quality.audit_checks(tables)
-    for name, frame in checks.items():
-        store.write(name, frame)
+    store.write_all(checks)
     summary = quality.audit_summary({name: store.read(name) for name in checks})
     store.write("audit_summary", summary)
     return store.read("audit_summary")

@@ -69,10 +69,11 @@ def ingest_tables(tables: SocialTables, store: ResultStore, names: tuple[str, ..
         raw = tables.raw(name)
         frame = tables.table(name)
         loaded, quarantined = split_table(name, frame)
-        loaded_rows = store.write(name, loaded)["rows"]
-        quarantined_rows = store.write(
-            f"quarantine_{name}", quarantined.select(F.lit(name).alias("table_name"), "*")
-        )["rows"]
+        # A table's typed rows and its quarantine are committed together.
+        records = store.write_all(
+            {name: loaded, f"quarantine_{name}": quarantined.select(F.lit(name).alias("table_name"), "*")}
+        )
+        loaded_rows, quarantined_rows = records[name]["rows"], records[f"quarantine_{name}"]["rows"]
         read_rows = raw.count()
         report.append((name, read_rows, loaded_rows, quarantined_rows))
     frame = spark.createDataFrame(

@@ -68,19 +68,34 @@ class ResultStore:
         return f"{self.root}/{name}/attempt={uuid.uuid4().hex}"
 
     def commit(self, name: str, path: str, rows: int, run: str = "") -> dict:
-        record = {"name": name, "path": path, "rows": int(rows), "seq": time.time_ns(), "run": run}
+        return self.commit_all([(name, path, rows)], run)[name]
+
+    def commit_all(self, written: list[tuple[str, str, int]], run: str = "") -> dict[str, dict]:
+        """Commit several written attempts with one record file, so they appear together."""
+        first = time.time_ns()
+        records = [
+            {"name": name, "path": path, "rows": int(rows), "seq": first + i, "run": run}
+            for i, (name, path, rows) in enumerate(written)
+        ]
         self.commits()
-        self.spark.createDataFrame([record], _RECORD).coalesce(1).write.mode("append").json(self._commits_path())
-        self._log.append(record)
-        return record
+        self.spark.createDataFrame(records, _RECORD).coalesce(1).write.mode("append").json(self._commits_path())
+        self._log.extend(records)
+        return {r["name"]: r for r in records}
 
-    def write(self, name: str, frame: DataFrame, run: str = "") -> dict:
-        """Write ``frame`` as the new version of ``name`` and commit it; returns the record."""
+    def _write_attempt(self, name: str, frame: DataFrame) -> tuple[str, str, int]:
         path = self.new_attempt_path(name)
         # The row count is observed while the rows are written, not by a second scan.
         written = Observation(f"rows_{uuid.uuid4().hex}")
         frame.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(path)
-        return self.commit(name, path, written.get["rows"], run)
+        return name, path, written.get["rows"]
+
+    def write(self, name: str, frame: DataFrame, run: str = "") -> dict:
+        """Write ``frame`` as the new version of ``name`` and commit it; returns the record."""
+        return self.commit_all([self._write_attempt(name, frame)], run)[name]
+
+    def write_all(self, frames: dict[str, DataFrame], run: str = "") -> dict[str, dict]:
+        """Write several results and commit them at once: all become visible or none."""
+        return self.commit_all([self._write_attempt(name, frame) for name, frame in frames.items()], run)
 
     def read(self, name: str) -> DataFrame:
         record = self.latest().get(name)

@@ -25,11 +25,8 @@ from snapmetrics.streaming.sources import read_stream
 
 
 def _schema(ddl: str) -> T.StructType:
-    fields = []
-    for part in ddl.split(","):
-        name, type_name = part.split()
-        fields.append(T.StructField(name, T._parse_datatype_string(type_name)))
-    return T.StructType(fields)
+    """The struct type of a DDL column list such as ``"photo_id long, total_likes long"``."""
+    return T.StructType.fromDDL(ddl)
 
 
 class StreamRun:
