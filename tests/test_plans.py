@@ -17,6 +17,10 @@ JOBS = [
     marketing.user_engagement_profile,
     marketing.campaign_hashtag_report,
     quality.orphan_rows,
+    quality.comment_text_quality,
+    content.hashtag_trend_by_month,
+    graph.follower_growth_by_month,
+    activity.signup_cohort_retention,
 ]
 
 
@@ -34,6 +38,19 @@ def test_no_python_or_cartesian_nodes(spark, data_root, job):
 def test_scans_read_only_needed_columns(spark, data_root):
     plan = plan_text(content.most_liked_posts(spark, f"{data_root}/sf0.001"))
     assert "ReadSchema: struct<user_id:bigint,photo_id:bigint>" in plan
+    plan = plan_text(quality.comment_text_quality(spark, f"{data_root}/sf0.001"))
+    assert "ReadSchema: struct<comment_text:string,user_id:bigint>" in plan
+
+
+@pytest.mark.parametrize("data_set", ["sf0.01", "odd"])
+def test_lifetime_totals_equal_ranked_lifetime_without_rank(spark, data_root, data_set):
+    from snapmetrics.operators import engagement as ops
+    from snapmetrics.sources.tables import load_tables
+
+    t = load_tables(spark, f"{data_root}/{data_set}")
+    ranked = ops.lifetime_engagement(t.users, t.photos, t.likes, t.comments).drop("engagement_rank")
+    totals = ops.lifetime_totals(t.users, t.photos, t.likes, t.comments)
+    assert ranked.exceptAll(totals).count() == 0 and totals.exceptAll(ranked).count() == 0
 
 
 def test_results_do_not_depend_on_partitioning(spark, data_root):
