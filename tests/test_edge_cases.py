@@ -309,3 +309,31 @@ def test_binned_ranks_equal_window_ranks_over_wide_scores(spark):
     got_dense = with_rank(df, "score", partition_by=["g"], dense=True).select("user_id", F.col("rank").alias("dense"))
     got = rows(got_rank.join(got_dense, "user_id"), "user_id")
     assert got == expected
+
+
+def test_engagement_reciprocity_counts_connections_in_either_direction(spark):
+    t = tables(
+        spark,
+        photos=[(1, "a", 9, T0), (1, "a", 9, T0), (2, "b", 8, T0), (3, "c", None, T0)],
+        likes=[
+            (1, 1, T0), (1, 1, None),  # replay of one like: counted once
+            (2, 1, T0),
+            (3, 1, T0),
+            (9, 1, T0),  # own post: left out
+            (4, 2, T0),
+            (5, 3, T0),  # post without owner: credits nobody
+            (6, 7, T0),  # post missing from the photo table
+            (None, 1, T0),
+        ],
+        comments=[(1, "x", 2, 1, T0), (2, "y", 2, 1, T0), (3, "z", 4, 1, T0), (4, "w", 1, 2, None)],
+        follows=[
+            (1, 9, T0),  # 1 follows the owner
+            (9, 2, T0), (9, 2, None),  # the owner follows 2, replayed
+            (4, 8, T0), (8, 4, T0),  # mutual
+            (3, 3, T0),  # self-follow: no connection
+        ],
+    )
+    got = rows(graph.engagement_reciprocity(t.photos, t.likes, t.comments, t.follows), "user_id")
+    # Account 8: like from 4 (connected), comment from 1 (not connected).
+    # Account 9: likes from 1, 2 (connected) and 3; comments from 2, 2 (connected) and 4.
+    assert got == [(8, 1, 1, 1, 0, 0.5), (9, 3, 3, 2, 2, 4 / 6)]

@@ -20,6 +20,7 @@ JOBS = [
     quality.comment_text_quality,
     content.hashtag_trend_by_month,
     graph.follower_growth_by_month,
+    graph.engagement_reciprocity,
     activity.signup_cohort_retention,
 ]
 
