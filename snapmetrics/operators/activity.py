@@ -169,3 +169,43 @@ def signup_cohort_retention(users: DataFrame, photos: DataFrame, likes: DataFram
         F.col("active_users").cast("long").alias("active_users"),
         round_ratio(F.col("active_users"), F.col("cohort_size"), 4).alias("retention"),
     )
+
+
+def dormant_accounts(users: DataFrame, photos: DataFrame, likes: DataFrame, comments: DataFrame, months: int = 6) -> DataFrame:
+    """Accounts with no post, like or comment in the last ``months`` months of the data.
+
+    The reference point is the newest timed event of any kind, so the report does not
+    depend on the day it runs. One row per account id of the user table, with its
+    smallest username and ``last_activity_at``, the time of its newest timed post, like
+    or comment; an account qualifies when that time is before the newest event minus
+    ``months`` calendar months, or when it has no timed activity at all. Events without
+    a time cannot date activity and are left out.
+
+    The three event tables are unioned and folded per account with partial aggregation
+    on each task, so a very active account reaches the shuffle as one row per task. The
+    fold, one row per account, is checkpointed in the session's shared folder because
+    two branches read it: the newest event (a scalar over it) and the join with the
+    accounts. Without it the optimizer plans the branches differently and the event
+    tables would be scanned and shuffled twice.
+    """
+    from snapmetrics.session import checkpoint
+
+    events = (
+        photos.select("user_id", "created_at")
+        .unionByName(likes.select("user_id", "created_at"))
+        .unionByName(comments.select("user_id", "created_at"))
+        .where(F.col("created_at").isNotNull())
+    )
+    last_seen = checkpoint(events.groupBy("user_id").agg(F.max("created_at").alias("last_activity_at")))
+    newest = last_seen.agg(F.max("last_activity_at")).scalar()
+    cutoff = newest - F.make_ym_interval(F.lit(0), F.lit(months))
+    accounts = (
+        users.where(F.col("id").isNotNull())
+        .groupBy(F.col("id").alias("user_id"))
+        .agg(F.min("username").alias("username"))
+    )
+    return (
+        accounts.join(last_seen, "user_id", "left")
+        .where(F.col("last_activity_at").isNull() | (F.col("last_activity_at") < cutoff))
+        .select("user_id", "username", "last_activity_at")
+    )

@@ -62,3 +62,9 @@ def signup_cohort_retention(spark: SparkSession, path: str) -> DataFrame:
     """Share of each sign-up month's accounts active in each later month."""
     t = load_tables(spark, path)
     return activity.signup_cohort_retention(t.users, t.photos, t.likes, t.comments)
+
+
+def dormant_accounts(spark: SparkSession, path: str) -> DataFrame:
+    """Accounts without a post, like or comment in the six months before the newest event."""
+    t = load_tables(spark, path)
+    return activity.dormant_accounts(t.users, t.photos, t.likes, t.comments, months=6)

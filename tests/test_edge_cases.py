@@ -337,3 +337,26 @@ def test_engagement_reciprocity_counts_connections_in_either_direction(spark):
     # Account 8: like from 4 (connected), comment from 1 (not connected).
     # Account 9: likes from 1, 2 (connected) and 3; comments from 2, 2 (connected) and 4.
     assert got == [(8, 1, 1, 1, 0, 0.5), (9, 3, 3, 2, 2, 4 / 6)]
+
+
+def test_dormant_accounts_count_months_back_from_the_newest_event(spark):
+    newest = dt.datetime(2020, 8, 31, 12, 0)
+    cutoff = dt.datetime(2020, 2, 29, 12, 0)  # six calendar months back, clamped to the month's end
+    t = tables(
+        spark,
+        users=users(5) + [(2, "another_2", T0), (None, "no_id", T0)],
+        photos=[(1, "a", 1, newest - dt.timedelta(days=3)), (2, "b", 3, cutoff)],
+        likes=[
+            (2, 1, cutoff - dt.timedelta(minutes=1)),
+            (2, 1, None),
+            (5, 1, None),  # untimed: cannot date activity
+            (None, 1, newest),  # an unknown account still sets the newest event
+        ],
+        comments=[(1, "x", 3, 1, cutoff - dt.timedelta(days=30))],
+    )
+    got = rows(activity.dormant_accounts(t.users, t.photos, t.likes, t.comments, months=6), "user_id")
+    assert got == [
+        (2, "another_2", cutoff - dt.timedelta(minutes=1)),
+        (4, "user_4", None),
+        (5, "user_5", None),
+    ]

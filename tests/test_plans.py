@@ -22,6 +22,7 @@ JOBS = [
     graph.follower_growth_by_month,
     graph.engagement_reciprocity,
     activity.signup_cohort_retention,
+    activity.dormant_accounts,
 ]
 
 
