@@ -161,6 +161,36 @@ def hourly_activity(likes: DataFrame, comments: DataFrame, photos: DataFrame) ->
     )
 
 
+def weekday_activity(likes: DataFrame, comments: DataFrame, photos: DataFrame) -> DataFrame:
+    """Likes, comments and posts per day of the week, each by its own time.
+
+    ``day_of_week`` runs from 1 (Monday) to 7 (Sunday) with its English ``day_name``.
+    Every weekday with at least one timed event appears, the missing kinds as zero;
+    likes count once per (account, post), timed by their earliest time. The three
+    streams are unioned and counted in one aggregate of at most seven groups, so each
+    task reduces its rows to seven before the shuffle.
+    """
+
+    def by_weekday(frame: DataFrame, kind: int) -> DataFrame:
+        ts = F.col("created_at")
+        return frame.where(ts.isNotNull()).select(
+            ((F.dayofweek(ts) + 5) % 7 + 1).cast("long").alias("day_of_week"),
+            F.date_format(ts, "EEEE").alias("day_name"),
+            *[F.lit(1 if i == kind else 0).alias(f"_k{i}") for i in range(3)],
+        )
+
+    events = by_weekday(distinct_likes(likes), 0).unionByName(by_weekday(comments, 1)).unionByName(by_weekday(photos, 2))
+    return (
+        events.groupBy("day_of_week", "day_name")
+        .agg(
+            F.sum("_k0").cast("long").alias("total_likes"),
+            F.sum("_k1").cast("long").alias("total_comments"),
+            F.sum("_k2").cast("long").alias("total_posts"),
+        )
+        .orderBy("day_of_week")
+    )
+
+
 def platform_totals(users: DataFrame, photos: DataFrame, likes: DataFrame, comments: DataFrame) -> DataFrame:
     """One row: accounts, posts, distinct likes and comments."""
     return users.agg(F.count(F.lit(1)).alias("total_users")).select(

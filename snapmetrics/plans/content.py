@@ -76,3 +76,9 @@ def hashtag_trend_by_month(spark: SparkSession, path: str) -> DataFrame:
     """Tagged posts, likes and comments per hashtag and calendar month."""
     t = load_tables(spark, path)
     return content.hashtag_trend_by_month(t.photos, t.photo_tags, t.tags, t.likes, t.comments)
+
+
+def weekday_activity(spark: SparkSession, path: str) -> DataFrame:
+    """Likes, comments and posts per day of the week, to pick posting days."""
+    t = load_tables(spark, path)
+    return content.weekday_activity(t.likes, t.comments, t.photos)

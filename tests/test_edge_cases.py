@@ -360,3 +360,15 @@ def test_dormant_accounts_count_months_back_from_the_newest_event(spark):
         (4, "user_4", None),
         (5, "user_5", None),
     ]
+
+
+def test_weekday_activity_numbers_days_from_monday_and_zero_fills(spark):
+    monday, saturday, sunday = dt.datetime(2020, 1, 6, 23, 59), dt.datetime(2020, 1, 11), dt.datetime(2020, 1, 12)
+    t = tables(
+        spark,
+        photos=[(1, "a", 1, monday), (2, "b", 1, None)],
+        likes=[(5, 1, sunday), (5, 1, monday), (6, 1, sunday), (7, 2, None)],  # the replay counts on Monday
+        comments=[(1, "x", 5, 1, saturday), (2, "y", 6, 1, saturday)],
+    )
+    got = rows(content.weekday_activity(t.likes, t.comments, t.photos))
+    assert got == [(1, "Monday", 1, 0, 1), (6, "Saturday", 0, 2, 0), (7, "Sunday", 1, 0, 0)]

@@ -11,6 +11,7 @@ JOBS = [
     engagement.year_month_engagement,
     content.hashtag_content_performance,
     content.hourly_activity,
+    content.weekday_activity,
     graph.follow_backs,
     marketing.brand_ambassadors,
     marketing.interest_segments,
