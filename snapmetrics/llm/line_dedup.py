@@ -38,7 +38,8 @@ def _ends(line: Column, words: Column) -> Column:
 def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
     lines = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("body"), F.posexplode(F.split(text, "\n")).alias("no", "line"))
     words = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1
-    return lines.withColumn("words", words).where(F.col("words") >= LEAST_WORDS).withColumn("place", F.struct("key", "body", "no"))
+    lines = lines.withColumn("words", words).where(F.col("words") >= LEAST_WORDS)
+    return lines.select(F.xxhash64("line", F.lit(1)).alias("line_id"), F.struct("key", "body", "no").alias("place"), "line", "words")
 
 
 def _same_words(a: Column, b: Column) -> Column:
@@ -47,45 +48,50 @@ def _same_words(a: Column, b: Column) -> Column:
     return F.when(found == 0, F.size(a)).otherwise(found - 1)
 
 
-def _near_lines(first: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
+def _only_marked(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``lines`` without most of those whose ``line_id`` is not ``wanted``, before anything is shuffled.
+
+    One bit of a bitmap of fixed size (1 MB, however many lines there are) stands for
+    each wanted id; a few other lines share a bit and pass.
+    """
+    spot = F.pmod("line_id", F.lit(2**23)) + 1
+    maps = wanted.groupBy(F.bitmap_bucket_number(spot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(spot)).alias("bits"))
+    at = F.bitmap_bit_position(spot)
+    byte = F.conv(F.hex(F.substr("bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = lines.withColumn("bucket", F.bitmap_bucket_number(spot)).join(F.broadcast(maps), "bucket")
+    return marked.where(byte.bitwiseAND(F.pow(2, at % 8).cast("int")) != 0).drop("bucket", "bits")
+
+
+def _near_lines(first: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines (``line_id``) that have an earlier line within one inserted, removed or changed word."""
-    ends = first.select("line_id", "place", F.explode("ends").alias("end"))
-    shared = ends.groupBy("end").agg(F.count("*").alias("n")).where("n > 1").select("end")
-    wanted = ends.join(shared, "end", "left_semi").groupBy("line_id").agg(F.first("place").alias("place"))
-    by_doc = wanted.groupBy("place.key", "place.body").agg(F.collect_list(F.struct("line_id", F.col("place.no").alias("no"))).alias("at"))
-    texts = docs.select(F.col(key).alias("own_key"), F.xxhash64(text).alias("own_body"), F.col(text).alias("text"))
-    found = texts.join(by_doc, texts["own_key"].eqNullSafe(by_doc["key"]) & (texts["own_body"] == by_doc["body"]))
-    found = found.withColumn("lines", F.split("text", "\n")).select("key", "body", "lines", F.explode("at").alias("at"))
-    lines = found.select("at.line_id", F.struct("key", "body", "at.no").alias("place"), F.split(F.get("lines", F.col("at.no")), " ").alias("words"))
-    lines = stored(lines.dropDuplicates(["line_id"]), "near-lines")
-
-    words = lines.select("line_id", "place", F.size("words").alias("n"), F.posexplode("words").alias("i", "word"))
-    line = Window.partitionBy("line_id")
+    ends = first.select("line_id", F.explode("ends").alias("end")).repartition("end")
+    shared = ends.groupBy("end").agg(F.count("line_id").alias("n")).where("n > 1").select("end")
+    wanted = stored(ends.join(shared, "end").select("line_id").distinct(), "wanted-lines")
+    found = _only_marked(lines.select("line_id", "place", "line"), wanted).join(wanted, "line_id")
+    found = stored(found.groupBy("line_id").agg(F.min("place").alias("place"), F.any_value("line").alias("line")), "near-lines")
+    # From here on a line's number says where it stands: earlier lines have smaller ones.
+    lines = stored(found.orderBy("place").select(F.monotonically_increasing_id().alias("id"), "line_id", F.split("line", " ").alias("words")), "near-lines")
+
+    words = lines.select("id", "words").repartition("id").select("id", F.size("words").alias("n"), F.posexplode("words").alias("i", "word"))
+    line = Window.partitionBy("id")
     here, moved = F.xxhash64("word", "i"), F.xxhash64("word", F.col("i") - 1)
     before = F.coalesce(F.bit_xor(here).over(line.orderBy("i").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     after = F.coalesce(F.bit_xor(moved).over(line.orderBy(F.desc("i")).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    left = words.select("line_id", "place", "n", "i", before.bitwiseXOR(after).alias("left_out"), before.bitwiseXOR(here).alias("upto"))
+    left = words.select("id", "n", "i", before.bitwiseXOR(after).alias("left_out"), before.bitwiseXOR(here).alias("upto"))
     # A changed word: both lines lack the same place. A removed word: a variant equals a whole line.
-    variants = left.select(
-        "line_id",
-        "place",
-        F.explode(
-            F.filter(
-                F.array(
-                    F.struct(F.xxhash64("left_out", "n", "i").alias("variant"), F.lit("changed").alias("kind")),
-                    F.struct(F.xxhash64("left_out", F.col("n") - 1).alias("variant"), F.lit("shorter").alias("kind")),
-                    F.struct(F.when(F.col("i") == F.col("n") - 1, F.xxhash64("upto", "n")).alias("variant"), F.lit("whole").alias("kind")),
-                ),
-                lambda x: x["variant"].isNotNull(),
-            )
-        ).alias("v"),
-    ).select("line_id", "place", "v.*").repartition("variant")
-    own = F.struct("place", "line_id")
-    earliest = variants.groupBy("variant").agg(*(F.min(F.when(F.col("kind") == kind, own)).alias(kind) for kind in ("changed", "shorter", "whole")), F.count("*").alias("n")).where("n > 1").drop("n")
-    other = F.when(F.col("kind") == "changed", F.col("changed")).when(F.col("kind") == "shorter", F.col("whole")).otherwise(F.col("shorter"))
-    pairs = variants.join(earliest, "variant").select("line_id", "place", other.alias("other")).where(F.col("other.place") < F.col("place")).groupBy("line_id").agg(F.min("other")["line_id"].alias("other_id"))
-    mine, theirs = lines.select("line_id", F.col("words").alias("a")), lines.select(F.col("line_id").alias("other_id"), F.col("words").alias("b"))
-    checked = pairs.join(mine, "line_id").join(theirs, "other_id")
+    hashes = {
+        "changed": F.xxhash64("left_out", "n", "i"),
+        "shorter": F.xxhash64("left_out", F.col("n") - 1),
+        "whole": F.when(F.col("i") == F.col("n") - 1, F.xxhash64("upto", "n")),
+    }
+    tagged = F.array(*(F.struct(value.alias("variant"), (F.col("id") * 3 + tag).alias("member")) for tag, value in enumerate(hashes.values())))
+    variants = left.select(F.explode(F.filter(tagged, lambda x: x["variant"].isNotNull())).alias("v")).select("v.*").repartition("variant")
+    own, kind = F.expr("member div 3"), F.col("member") % 3
+    earliest = variants.groupBy("variant").agg(*(F.min(F.when(kind == tag, own)).alias(name) for tag, name in enumerate(hashes))).where("changed is not null or shorter is not null and whole is not null")
+    other = F.when(kind == 0, F.col("changed")).when(kind == 1, F.col("whole")).otherwise(F.col("shorter"))
+    pairs = variants.join(earliest, "variant").select(own.alias("id"), other.alias("other")).where("other < id").groupBy("id").agg(F.min("other").alias("other"))
+    mine, theirs = lines.select("id", "line_id", F.col("words").alias("a")), lines.select(F.col("id").alias("other"), F.col("words").alias("b"))
+    checked = pairs.join(mine, "id").join(theirs, "other")
     same = _same_words(F.col("a"), F.col("b")) + _same_words(F.reverse("a"), F.reverse("b"))
     return checked.where(same >= F.greatest(F.size("a"), F.size("b")) - 1).select("line_id")
 
@@ -99,11 +105,11 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     number. A line also goes if the earlier one goes itself.
     """
     lines = _lines(docs, key, text)
-    first = lines.select(F.xxhash64("line", F.lit(1)).alias("line_id"), "place", _ends(F.col("line"), F.col("words")).alias("ends"))
+    first = lines.select("line_id", "place", _ends(F.col("line"), F.col("words")).alias("ends"))
     first = stored(first.groupBy("line_id").agg(F.min("place").alias("place"), F.any_value("ends").alias("ends"), F.count("*").alias("n")), "first-lines")
-    near = _near_lines(first, docs, key, text).withColumn("near", F.lit(True))
+    near = _near_lines(first, lines).withColumn("near", F.lit(True))
     gone = first.select("line_id", F.col("place").alias("first_place"), "n").join(near, "line_id", "left").where("n > 1 or near")
-    places = lines.select(F.xxhash64("line", F.lit(1)).alias("line_id"), "place").join(gone, "line_id")
+    places = lines.select("line_id", "place").join(gone, "line_id")
     places = places.where(F.col("near").isNotNull() | (F.col("place") != F.col("first_place")))
     return places.groupBy("place.key", "place.body").agg(F.collect_set("place.no").alias("repeated"))
 
