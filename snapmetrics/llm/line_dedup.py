@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from .stored import stored
+from .stored import only_marked, stored
 
 #: Shorter lines, such as headings and list marks, are never removed.
 LEAST_WORDS = 5
@@ -48,26 +48,12 @@ def _same_words(a: Column, b: Column) -> Column:
     return F.when(found == 0, F.size(a)).otherwise(found - 1)
 
 
-def _only_marked(lines: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``lines`` without most of those whose ``line_id`` is not ``wanted``, before anything is shuffled.
-
-    One bit of a bitmap of fixed size (1 MB, however many lines there are) stands for
-    each wanted id; a few other lines share a bit and pass.
-    """
-    spot = F.pmod("line_id", F.lit(2**23)) + 1
-    maps = wanted.groupBy(F.bitmap_bucket_number(spot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(spot)).alias("bits"))
-    at = F.bitmap_bit_position(spot)
-    byte = F.conv(F.hex(F.substr("bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    marked = lines.withColumn("bucket", F.bitmap_bucket_number(spot)).join(F.broadcast(maps), "bucket")
-    return marked.where(byte.bitwiseAND(F.pow(2, at % 8).cast("int")) != 0).drop("bucket", "bits")
-
-
 def _near_lines(first: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines (``line_id``) that have an earlier line within one inserted, removed or changed word."""
     ends = first.select("line_id", F.explode("ends").alias("end")).repartition("end")
     shared = ends.groupBy("end").agg(F.count("line_id").alias("n")).where("n > 1").select("end")
     wanted = stored(ends.join(shared, "end").select("line_id").distinct(), "wanted-lines")
-    found = _only_marked(lines.select("line_id", "place", "line"), wanted).join(wanted, "line_id")
+    found = only_marked(lines.select("line_id", "place", "line"), wanted, "line_id").join(wanted, "line_id")
     found = stored(found.groupBy("line_id").agg(F.min("place").alias("place"), F.any_value("line").alias("line")), "near-lines")
     # From here on a line's number says where it stands: earlier lines have smaller ones.
     lines = stored(found.orderBy("place").select(F.monotonically_increasing_id().alias("id"), "line_id", F.split("line", " ").alias("words")), "near-lines")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .stored import stored
+from .stored import only_marked, stored
 from .text import mix64, shingles, words
 
 #: Frequent shingles that are indexed together.
@@ -22,7 +22,7 @@ COMBINED = 2
 #: A shingle is frequent in more than one of so many sets, and in more than FEW.
 ONE_IN = 2000
 FEW = 20
-SKETCH = 256
+SKETCH = 1024
 
 
 def most_different(size, percent: int):
@@ -61,9 +61,13 @@ def index_keys(first: Column, size: Column, frequent: np.ndarray, percent: int)
     @F.arrow_udf("array<long>")
     def keys(lists: pa.Array, sizes: pa.Array) -> pa.Array:
         out = []
-        for values, n in zip(lists, sizes.to_pylist(), strict=True):
-            order = values.values.to_numpy().view(np.uint64)
-            often = np.isin(order, frequent)
+        flat = lists.flatten().to_numpy().view(np.uint64)
+        near = np.searchsorted(frequent, flat)
+        known = frequent[np.minimum(near, len(frequent) - 1)] == flat if len(frequent) else np.zeros(len(flat), bool)
+        stop = 0
+        for length, n in zip(pa.compute.list_value_length(lists).to_pylist(), sizes.to_pylist(), strict=True):
+            start, stop = stop, stop + length
+            order, often = flat[start:stop], known[start:stop]
             spoiled = np.cumsum(~often) + -(-np.maximum(np.cumsum(often) - COMBINED + 1, 0) // COMBINED)
             enough = np.searchsorted(spoiled, most_different(n, percent) + 1) + 1
             order, often = order[:enough], often[:enough]
@@ -82,15 +86,17 @@ def _alike(percent: int) -> Column:
     return (100 * smaller >= percent * larger) & (differing <= F.floor(smaller * (100 - percent) / percent))
 
 
-def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
+def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` of set ids whose whole sets are similar."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets.select("set_id", "body"), "set_id")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets.select("set_id", "least_id", "body"), "set_id")
+    wanted = stored(wanted, "wanted-sets")
 
     @F.arrow_udf("array<long>")
     def whole(texts: pa.Array) -> pa.Array:
         return pa.array([shingles(words(t.as_py()), size).view(np.int64) for t in texts], pa.list_(pa.int64()))
 
-    texts = docs.select(F.xxhash64(text).alias("body"), F.col(text).alias("text")).join(wanted, "body").dropDuplicates(["set_id"])
+    texts = only_marked(docs.select(F.col(key).alias("doc_id"), F.xxhash64(text).alias("body"), F.col(text).alias("text")), wanted, "body")
+    texts = texts.join(wanted, (texts["body"] == wanted["body"]) & texts["doc_id"].eqNullSafe(wanted["least_id"]))
     full = stored(texts.select("set_id", whole("text").alias("shingles")), "shingle-sets")
     both = pairs.join(full.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a").join(full.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")), "b")
     shared = F.size(F.array_intersect("x", "y"))
@@ -124,7 +130,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, key
     light = sets.select("set_id", F.struct("n", "sketch").alias("about"))
     x, y = light.select(F.col("set_id").alias("a"), F.col("about").alias("x")), light.select(F.col("set_id").alias("b"), F.col("about").alias("y"))
     stars = stored(postings.where("a != b").select("a", "b").distinct().join(x, "a").join(y, "b").where(_alike(percent)).select("a", "b"), "star-pairs")
-    links = stored(_links(stars, sets, docs, text, size, percent), "links")
+    links = stored(_links(stars, sets, docs, key, text, size, percent), "links")
     groups = connected_components(links)
 
     placed = postings.select("entry", F.col("b").alias("node")).join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -135,7 +141,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, key
     right = members.select("entry", F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)).alias("band"), F.col("node").alias("b"), F.col("component").alias("cb"), F.col("x").alias("y"))
     rest = left.join(right, (left["entry"] == right["entry"]) & (left["band"] == right["band"]) & (F.col("ca") != F.col("cb")) & (F.col("a") < F.col("b")) & _alike(percent))
     rest = stored(rest.select("a", "b").distinct(), "rest-pairs")
-    groups = connected_components(links.unionByName(_links(rest, sets, docs, text, size, percent)))
+    groups = connected_components(links.unionByName(_links(rest, sets, docs, key, text, size, percent)))
 
     named = sets.select("set_id", "least_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     names = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
