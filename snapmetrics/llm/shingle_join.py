@@ -7,6 +7,8 @@ frequent ones as combinations of neighbours, which far fewer unrelated sets shar
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -79,9 +81,9 @@ def index_keys(first: Column, size: Column, frequent: np.ndarray, percent: int)
     return keys(first, size)
 
 
-def _alike(percent: int) -> Column:
+def _alike(percent: int, bits: int = SKETCH) -> Column:
     """What any two similar sets ``x`` and ``y`` fulfil: near sizes, and sketches that differ in few bits."""
-    differing = sum((F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range(SKETCH // 64)), F.lit(0))
+    differing = sum((F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range(bits // 64)), F.lit(0))
     smaller, larger = F.least("x.n", "y.n"), F.greatest("x.n", "y.n")
     return (100 * smaller >= percent * larger) & (differing <= F.floor(smaller * (100 - percent) / percent))
 
@@ -117,16 +119,16 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, key
     """
     rows = docs.select(F.col(key).alias("doc_id"), F.xxhash64(text).alias("body"), describe(F.col(text), size, percent).alias("s")).select("doc_id", "body", "s.*")
     rows = stored(rows, "shingle-rows")
-    sets = rows.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("least_id"), *(F.any_value(c).alias(c) for c in ("n", "body", "sketch", "first")))
+    sets = rows.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("least_id"), *(F.any_value(c).alias(c) for c in ("n", "body", "sketch")))
     sets = stored(sets, "distinct-sets")
-    large = sets.where(F.lit(100 - percent) * F.col("n") >= percent)
-    often = max(FEW, sets.count() // ONE_IN)
+    large = rows.where(F.lit(100 - percent) * F.col("n") >= percent)
+    often = max(FEW, rows.count() // ONE_IN)
     counted = large.select(F.explode("first").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") > often)
     frequent = np.sort(np.array([r[0] for r in counted.select("shingle").collect()], np.int64).view(np.uint64))
 
     keys = large.select("set_id", F.explode(index_keys(F.col("first"), F.col("n"), frequent, percent)).alias("entry")).repartition("entry")
-    entries = keys.groupBy("entry").agg(F.min("set_id").alias("a"), F.count("*").alias("members")).where("members > 1")
-    postings = stored(keys.join(entries, "entry").select("entry", "a", F.col("set_id").alias("b")), "postings")
+    entries = keys.groupBy("entry").agg(F.min("set_id").alias("a"), F.max("set_id").alias("last")).where("a != last")
+    postings = stored(keys.join(entries, "entry").select("entry", "a", F.col("set_id").alias("b")).distinct(), "postings")
     light = sets.select("set_id", F.struct("n", "sketch").alias("about"))
     x, y = light.select(F.col("set_id").alias("a"), F.col("about").alias("x")), light.select(F.col("set_id").alias("b"), F.col("about").alias("y"))
     stars = stored(postings.where("a != b").select("a", "b").distinct().join(x, "a").join(y, "b").where(_alike(percent)).select("a", "b"), "star-pairs")
@@ -135,12 +137,17 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, key
 
     placed = postings.select("entry", F.col("b").alias("node")).join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     open_entries = placed.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("entry")
-    band = F.floor(F.log("x.n") / np.log(100 / percent)).cast("int")
-    members = placed.join(open_entries, "entry").join(light.withColumnRenamed("set_id", "node"), "node").select("entry", "node", "component", F.col("about").alias("x")).withColumn("band", band)
-    left = members.select("entry", "band", F.col("node").alias("a"), F.col("component").alias("ca"), "x")
-    right = members.select("entry", F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)).alias("band"), F.col("node").alias("b"), F.col("component").alias("cb"), F.col("x").alias("y"))
-    rest = left.join(right, (left["entry"] == right["entry"]) & (left["band"] == right["band"]) & (F.col("ca") != F.col("cb")) & (F.col("a") < F.col("b")) & _alike(percent))
-    rest = stored(rest.select("a", "b").distinct(), "rest-pairs")
+    # Similar sizes differ by one step at most, so they share one of two overlapping bands of two steps.
+    steps = F.log("n") / np.log(100 / percent)
+    bands = F.array(F.floor(steps / 2) * 2, F.floor((steps + 1) / 2) * 2 + 1)
+    folded = F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: reduce(Column.bitwiseXOR, (F.get("sketch", i + 4 * k) for k in range(SKETCH // 256))))
+    small = sets.select(F.col("set_id").alias("node"), bands.alias("bands"), F.struct("n", folded.alias("sketch")).alias("about"))
+    members = placed.join(open_entries, "entry").join(small, "node").select("entry", F.explode("bands").alias("band"), "node", "component", "about").repartition("entry", "band")
+    left = members.select("entry", "band", F.col("node").alias("a"), F.col("component").alias("ca"), F.col("about").alias("x"))
+    right = members.select("entry", "band", F.col("node").alias("b"), F.col("component").alias("cb"), F.col("about").alias("y"))
+    rest = left.join(right, ["entry", "band"]).where((F.col("ca") != F.col("cb")) & (F.col("a") < F.col("b")) & _alike(percent, 256)).select("a", "b").distinct()
+    rest = rest.join(x, "a").join(y, "b").where(_alike(percent))
+    rest = stored(rest.select("a", "b"), "rest-pairs")
     groups = connected_components(links.unionByName(_links(rest, sets, docs, key, text, size, percent)))
 
     named = sets.select("set_id", "least_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
