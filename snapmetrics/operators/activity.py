@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapmetrics.functions import labels
@@ -60,9 +60,9 @@ def engagement_rate_per_post(summary: DataFrame) -> DataFrame:
 
 
 def top_engagement_user(summary: DataFrame, k: int = 1) -> DataFrame:
-    """The ``k`` accounts with the highest received engagement per post.
+    """The ``k`` accounts with the highest received engagement per post, with their rank.
 
-    Ties on the rounded rate go to the smaller user id. A distributed top-k: each task
+    Ties on the rounded rate share a rank; the smaller user ids are taken first. A distributed top-k: each task
     keeps its best ``k`` rows and only those reach the final merge.
     """
     units = F.coalesce(ratio_units(_received(summary), F.col("count_post"), 4), F.lit(0))
@@ -73,7 +73,8 @@ def top_engagement_user(summary: DataFrame, k: int = 1) -> DataFrame:
         "likes_got",
         "comments_got",
         (F.col("_units").cast("double") / F.lit(10000.0)).alias("engagement_rate"),
-        F.lit(1).cast("long").alias("rnk"),
+        # At most k rows are left to number.
+        F.rank().over(Window.orderBy(F.col("_units").desc())).cast("long").alias("rnk"),
     )
 
 
@@ -177,7 +178,7 @@ def dormant_accounts(users: DataFrame, photos: DataFrame, likes: DataFrame, comm
     The reference point is the newest timed event of any kind, so the report does not
     depend on the day it runs. One row per account id of the user table, with its
     smallest username and ``last_activity_at``, the time of its newest timed post, like
-    or comment; an account qualifies when that time is before the newest event minus
+    or comment (a replayed like counts at its earliest time); an account qualifies when that time is before the newest event minus
     ``months`` calendar months, or when it has no timed activity at all. Events without
     a time cannot date activity and are left out.
 
@@ -192,7 +193,7 @@ def dormant_accounts(users: DataFrame, photos: DataFrame, likes: DataFrame, comm
 
     events = (
         photos.select("user_id", "created_at")
-        .unionByName(likes.select("user_id", "created_at"))
+        .unionByName(distinct_likes(likes).select("user_id", "created_at"))
         .unionByName(comments.select("user_id", "created_at"))
         .where(F.col("created_at").isNotNull())
     )

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapmetrics.operators.content import most_liked_posts
+from snapmetrics.operators.content import likers_per_post, most_liked_posts
 from snapmetrics.operators.engagement import year_month
 from snapmetrics.operators.facts import distinct_likes, named_tag_uses
 
@@ -42,7 +42,7 @@ def approx_hashtag_reach(likes: DataFrame, comments: DataFrame, photo_tags: Data
 
 def approx_post_like_quantiles(likes: DataFrame) -> DataFrame:
     """Approximate median, 90th and 99th percentile of likes per liked post."""
-    counts = most_liked_posts(likes)
+    counts = likers_per_post(likes)
     quantiles = F.percentile_approx("total_likes", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return counts.agg(quantiles.alias("_q")).select(
         *[F.col("_q")[i].cast("long").alias(name) for i, name in enumerate(("p50", "p90", "p99"))]

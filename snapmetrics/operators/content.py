@@ -115,14 +115,14 @@ def hashtag_total_engagement(photo_tags: DataFrame, tags: DataFrame, likes: Data
     )
 
 
+def likers_per_post(likes: DataFrame) -> DataFrame:
+    """Distinct likers per liked post, in no order."""
+    return distinct_likes(likes).groupBy("photo_id").agg(F.count(F.lit(1)).alias("total_likes"))
+
+
 def most_liked_posts(likes: DataFrame) -> DataFrame:
     """Distinct likers per liked post, most liked first; no limit."""
-    return (
-        distinct_likes(likes)
-        .groupBy("photo_id")
-        .agg(F.count(F.lit(1)).alias("total_likes"))
-        .orderBy(F.col("total_likes").desc(), F.col("photo_id").asc())
-    )
+    return likers_per_post(likes).orderBy(F.col("total_likes").desc(), F.col("photo_id").asc())
 
 
 def most_commented_posts(comments: DataFrame) -> DataFrame:

@@ -3,12 +3,11 @@
 Each job writes below an output folder through a ``ResultStore``: results become
 visible only when committed, and a rerun with the same output folder and run id skips
 what was already committed, so a job stopped midway finishes with the same results.
-When no folder is given, a fresh one is made below the session's shared folder.
+When no folder is given, one below the session's shared folder is used.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import hashlib
 import uuid
 from collections.abc import Callable
@@ -102,11 +101,19 @@ def rename_engagement_type(spark: SparkSession, path: str, output_root: str | No
 
 
 def resume_interrupted_load(
-    spark: SparkSession, path: str, output_root: str | None = None, chunks: int = 8
+    spark: SparkSession, path: str, output_root: str | None = None, chunks: int = 8, stop_after: int | None = None
 ) -> DataFrame:
-    """Load the comment table in id-ordered chunks with progress records; return the target."""
-    target = _output_root(spark, "comment_load", output_root)
-    return batch.chunked_load(load_tables(spark, path).comments, target, "id", chunks)
+    """Load the comment table in id-ordered chunks with progress records; return the target.
+
+    Started again after a stop, the load of the same tables goes on with the first chunk
+    that is missing; after a finished load, a new one begins. ``stop_after`` stops after
+    that many chunks (for drills).
+    """
+    runs = ResultStore(spark, _output_root(spark, "comment_load", output_root, key=path))
+    number = runs.open_run()
+    loaded = batch.chunked_load(load_tables(spark, path).comments, f"{runs.root}/load={number}", "id", chunks, stop_after)
+    runs.finish_run(number)
+    return loaded
 
 
 def analysis_steps(t: SocialTables, store: ResultStore) -> list[tuple[str, Callable[[], DataFrame]]]:
@@ -184,6 +191,14 @@ def full_analysis_run(
     run_id: str | None = None,
     stop_after: int | None = None,
 ) -> DataFrame:
-    """Run the whole analysis end to end and store every report; return the stored row counts."""
-    store = ResultStore(spark, _output_root(spark, "full_analysis", output_root))
-    return run_analysis(load_tables(spark, path), store, run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S"), stop_after)
+    """Run the whole analysis end to end and store every report; return the stored row counts.
+
+    Without a run id, a run over the same tables that was stopped is continued, and a new
+    one begins after a finished run.
+    """
+    store = ResultStore(spark, _output_root(spark, "full_analysis", output_root, key=path))
+    number = store.open_run()
+    report = run_analysis(load_tables(spark, path), store, run_id or f"run-{number}", stop_after)
+    if run_id is None:
+        store.finish_run(number)
+    return report

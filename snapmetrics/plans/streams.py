@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +12,12 @@ from snapmetrics.streaming import jobs
 
 
 def _run(spark: SparkSession, path: str, job: str, output_root: str | None) -> jobs.StreamRun:
-    root = output_root or f"{shared_folder(spark)}/snapmetrics/streams/{job}/{uuid.uuid4().hex}"
+    """The job's run below ``output_root``, by default a folder that the same tables always get.
+
+    So a job that is started again goes on from its checkpoint.
+    """
+    source = hashlib.sha1(path.encode()).hexdigest()[:16]
+    root = output_root or f"{shared_folder(spark)}/snapmetrics/streams/{job}/{source}"
     return jobs.StreamRun(spark, path, root)
 
 

@@ -2,12 +2,13 @@
 
 Jobs that store results write below the folder the cluster names in
 ``spark.checkpoint.dir``; that folder is shared by all executors and survives the loss
-of any of them. A local folder is chosen only when the setting is missing, as in a
-test on one machine.
+of any of them. A local folder is chosen only when the setting is missing and the
+session runs on one machine.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark import StorageLevel
@@ -35,13 +36,17 @@ def build_session(master: str | None = None, app_name: str = "snapmetrics", **co
 def shared_folder(spark: SparkSession) -> str:
     """The shared folder for checkpoints and stored results of this session.
 
-    Read from ``spark.checkpoint.dir``; when unset (a single-machine session) a fresh
-    local folder is made and registered as the checkpoint folder.
+    Read from ``spark.checkpoint.dir``. When it is unset, a session with a ``local``
+    master gets a fresh local folder; on a cluster, whose executors could not read
+    that folder, this raises a ``RuntimeError``.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
+        master = spark.sparkContext.master
+        if not re.match(r"local(\[|$)", master):
+            raise RuntimeError(f"set spark.checkpoint.dir to a folder that all executors of {master} share")
         folder = tempfile.mkdtemp(prefix="snapmetrics-")
         spark.conf.set("spark.checkpoint.dir", folder)
     if not spark.sparkContext.getCheckpointDir():

@@ -6,10 +6,10 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snapmetrics.functions.ranking import running_totals
+from snapmetrics.session import checkpoint
 from snapmetrics.sources.store import ResultStore
 
 
@@ -28,12 +28,20 @@ def assign_ids(frame: DataFrame, order_by: Sequence[Column], id_column: str = "i
     """Consecutive surrogate ids ``start, start+1, ...`` following a total order.
 
     A row's id is ``start`` plus the number of rows before it, computed as a
-    distributed running count (see ``snapmetrics.functions.ranking.running_totals``):
-    no task ever holds more than one range partition. ``order_by`` must be a total
-    order (end with a unique column) for ids to be reproducible.
+    distributed count: the rows are sorted into range partitions and checkpointed, and
+    each row adds its position in its partition to the sizes of the partitions before
+    it. ``order_by`` must be a total order (end with a unique column) for ids to be
+    reproducible.
     """
-    counted = running_totals(frame.withColumn("_one", F.lit(1)), "_one", order_by, out="_before")
-    return counted.select(*frame.columns, (F.col("_before") + F.lit(start)).cast("long").alias(id_column))
+    # The low 33 bits of the generated number are the row's position, the rest its partition.
+    number = F.monotonically_increasing_id()
+    located = checkpoint(frame.orderBy(*order_by)).withColumns({"_part": F.shiftright(number, 33), "_at": number.bitwiseAND(F.lit(2**33 - 1))})
+    sizes = located.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    # One row per partition: bounded by their number.
+    placed = located.join(F.broadcast(offsets), "_part")
+    return placed.select(*frame.columns, (F.col("_before") + F.col("_at") + F.lit(start)).cast("long").alias(id_column))
 
 
 def replace_value(frame: DataFrame, column: str, old: str, new: str) -> DataFrame:
@@ -80,6 +88,16 @@ class LoadInterrupted(RuntimeError):
     """Raised by a chunked load that was asked to stop after a number of chunks."""
 
 
+def chunk_filter(column: str, low: int | None, high: int | None) -> Column:
+    """Rows of one chunk: from ``low`` up to below ``high``. The first chunk (no ``low``) also has the NULLs.
+
+    The bounds are integers like the column itself, so the range reaches the file scan.
+    """
+    value = F.col(column)
+    below = F.lit(True) if high is None else value < F.lit(high).cast("long")
+    return below | value.isNull() if low is None else (value >= F.lit(low).cast("long")) & below
+
+
 def chunked_load(
     source: DataFrame,
     target_root: str,
@@ -89,7 +107,7 @@ def chunked_load(
 ) -> DataFrame:
     """Load ``source`` into ``target_root`` in chunks of ``order_column`` ranges, resumably.
 
-    The chunk bounds are computed once and committed as the load's plan; each chunk is
+    ``order_column`` holds integers. The chunk bounds are computed once and committed as the load's plan; each chunk is
     written to its own attempt folder and committed by a progress record. A restarted
     load reads the plan and the progress and continues with the first uncommitted
     chunk, so no row is lost or doubled, and an uncommitted chunk is never visible.
@@ -103,8 +121,9 @@ def chunked_load(
         plan_path = committed["_plan"]["path"]
     else:
         probabilities = [i / chunks for i in range(1, chunks)]
-        bounds = sorted(set(source.approxQuantile(order_column, probabilities, 0.001))) if chunks > 1 else []
-        plan = spark.createDataFrame([(i, b) for i, b in enumerate(bounds)], "chunk int, bound double")
+        quantiles = source.approxQuantile(order_column, probabilities, 0.001) if chunks > 1 else []
+        bounds = sorted({int(q) for q in quantiles})
+        plan = spark.createDataFrame(list(enumerate(bounds)), "chunk int, bound long")
         plan_path = store.write("_plan", plan)["path"]
         committed = store.latest()
     bounds = [r.bound for r in spark.read.parquet(plan_path).orderBy("chunk").collect()]
@@ -116,16 +135,7 @@ def chunked_load(
             continue
         if stop_after is not None and done_now >= stop_after:
             raise LoadInterrupted(f"stopped after {done_now} chunks")
-        low, high = edges[index], edges[index + 1]
-        value = F.col(order_column)
-        condition = value.isNotNull()
-        if low is not None:
-            condition = condition & (value >= F.lit(low))
-        if high is not None:
-            condition = condition & (value < F.lit(high))
-        if index == 0:
-            condition = condition | value.isNull()
-        store.write(name, source.where(condition))
+        store.write(name, source.where(chunk_filter(order_column, edges[index], edges[index + 1])))
         done_now += 1
     paths = [r["path"] for n, r in sorted(store.latest().items()) if n.startswith("chunk_")]
     return spark.read.schema(source.schema).parquet(*paths)

@@ -12,7 +12,6 @@ thing read on the driver, and its size is the number of stored results.
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -31,6 +30,9 @@ _RECORD = T.StructType(
 )
 
 
+FINISHED = "_finished"
+
+
 class ResultStore:
     """A folder of named results, each replaced atomically by committing a new attempt."""
 
@@ -51,7 +53,9 @@ class ResultStore:
         if self._log is None or refresh:
             try:
                 rows = self.spark.read.schema(_RECORD).json(self._commits_path()).collect()
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 rows = []
             self._log = sorted((r.asDict() for r in rows), key=lambda r: r["seq"])
         return list(self._log)
@@ -72,12 +76,11 @@ class ResultStore:
 
     def commit_all(self, written: list[tuple[str, str, int]], run: str = "") -> dict[str, dict]:
         """Commit several written attempts with one record file, so they appear together."""
-        first = time.time_ns()
+        first = max((r["seq"] for r in self.commits()), default=-1) + 1
         records = [
             {"name": name, "path": path, "rows": int(rows), "seq": first + i, "run": run}
             for i, (name, path, rows) in enumerate(written)
         ]
-        self.commits()
         self.spark.createDataFrame(records, _RECORD).coalesce(1).write.mode("append").json(self._commits_path())
         self._log.extend(records)
         return {r["name"]: r for r in records}
@@ -97,6 +100,13 @@ class ResultStore:
         """Write several results and commit them at once: all become visible or none."""
         return self.commit_all([self._write_attempt(name, frame) for name, frame in frames.items()], run)
 
+    def open_run(self) -> int:
+        """Number of the run that is not finished yet; a run that was stopped keeps its number."""
+        return self.latest().get(FINISHED, {"rows": 0})["rows"] + 1
+
+    def finish_run(self, number: int) -> None:
+        self.commit(FINISHED, "", number)
+
     def read(self, name: str) -> DataFrame:
         record = self.latest().get(name)
         if record is None:

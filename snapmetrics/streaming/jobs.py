@@ -4,7 +4,7 @@ Each job is run with ``trigger(availableNow=True)``: it processes every file pre
 when it starts, in as many micro-batches as ``max_files_per_trigger`` asks for, and
 stops. Run it again after new files land (or after a crash) and it continues from its
 checkpoint. Rows are accepted in any order: no watermark is set, so state is kept for
-every key (use the RocksDB state store provider on large clusters).
+every key, on the executors' disks (RocksDB) unless the session names another store.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from snapmetrics.operators import engagement
 from snapmetrics.sources.store import ResultStore
-from snapmetrics.streaming.changelog import CHANGELOG_SCHEMA, current_likes, like_changelog
 from snapmetrics.streaming.sinks import UpsertLog
 from snapmetrics.streaming.sources import read_stream
 
@@ -29,6 +28,9 @@ def _schema(ddl: str) -> T.StructType:
     return T.StructType.fromDDL(ddl)
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
 class StreamRun:
     """Sources, sinks and checkpoints of one streaming job below ``root``."""
 
@@ -40,6 +42,8 @@ class StreamRun:
         self.root = root.rstrip("/")
         self.max_files = max_files_per_trigger
         self.fmt = fmt
+        if not spark.conf.get(STATE_STORE, "").strip() or "HDFSBacked" in spark.conf.get(STATE_STORE):
+            spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
     def stream(self, name: str) -> DataFrame:
         return read_stream(self.spark, self.source_path, name, self.fmt, self.max_files)
@@ -60,8 +64,12 @@ class StreamRun:
         )
 
     def to_upserts(self, frame: DataFrame, name: str, schema: str) -> tuple[StreamingQuery, UpsertLog]:
-        """Send every changed row of an aggregating stream to an upsert log."""
-        log = UpsertLog(self.spark, self.sink(name), _schema(schema))
+        """Send every changed row of an aggregating stream to an upsert log.
+
+        All columns of ``schema`` but the last are the key.
+        """
+        columns = _schema(schema)
+        log = UpsertLog(self.spark, self.sink(name), columns, columns.names[:-1])
         query = (
             frame.writeStream.outputMode("update")
             .foreachBatch(log.write_batch)
@@ -77,10 +85,6 @@ class StreamRun:
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
 
-    def changelog_stream(self) -> DataFrame:
-        """The like changelog sink read back as a stream, for counts that follow it."""
-        return self.spark.readStream.schema(CHANGELOG_SCHEMA).parquet(self.sink("like_changelog"))
-
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     for query in queries:
@@ -91,16 +95,18 @@ def _like_pairs(stream: DataFrame) -> DataFrame:
     return stream.where(F.col("user_id").isNotNull() & F.col("photo_id").isNotNull())
 
 
-def run_like_changelog(run: StreamRun) -> None:
-    await_all([run.to_files(like_changelog(run.stream("likes")), "like_changelog")])
+def _likes(run: StreamRun) -> tuple[StreamingQuery, UpsertLog]:
+    """Earliest known time of every like; a replay or late row may move it to an earlier one."""
+    earliest = _like_pairs(run.stream("likes")).groupBy("user_id", "photo_id").agg(F.min("created_at").alias("created_at"))
+    return run.to_upserts(earliest, "likes", "user_id long, photo_id long, created_at timestamp_ntz")
 
 
 def like_dedup(run: StreamRun) -> DataFrame:
     """One row per like, timed by its earliest non-null time, stored as a sink table."""
-    run_like_changelog(run)
-    deduplicated = current_likes(run.read_files("like_changelog", CHANGELOG_SCHEMA))
+    query, log = _likes(run)
+    await_all([query])
     store = ResultStore(run.spark, run.sink("likes_deduplicated"))
-    store.write("likes", deduplicated)
+    store.write("likes", log.current())
     return store.read("likes")
 
 
@@ -114,7 +120,7 @@ def post_like_counts(run: StreamRun) -> DataFrame:
     )
     query, log = run.to_upserts(counts, "post_like_counts", "photo_id long, total_likes long")
     await_all([query])
-    return log.current(["photo_id"])
+    return log.current()
 
 
 def follower_counts(run: StreamRun) -> DataFrame:
@@ -127,7 +133,7 @@ def follower_counts(run: StreamRun) -> DataFrame:
     )
     query, log = run.to_upserts(counts, "follower_counts", "user_id long, followers_count long")
     await_all([query])
-    return log.current(["user_id"])
+    return log.current()
 
 
 def _hour(column: str = "created_at"):
@@ -135,17 +141,18 @@ def _hour(column: str = "created_at"):
 
 
 def hourly_activity(run: StreamRun) -> DataFrame:
-    """Likes, comments and posts per hour of day, each maintained from its stream."""
-    run_like_changelog(run)
+    """Likes, comments and posts per hour of day, each maintained from its stream.
+
+    Likes are counted from the maintained likes, as a replay can move one to another hour.
+    """
     schema = "posting_hour long, n long"
     timed = F.col("created_at").isNotNull()
-    like_hours = run.changelog_stream().where(timed).groupBy(_hour()).agg(F.sum("delta").alias("n"))
     comment_hours = run.stream("comments").where(timed).groupBy(_hour()).agg(F.count(F.lit(1)).alias("n"))
     post_hours = run.stream("photos").where(timed).groupBy(_hour()).agg(F.count(F.lit(1)).alias("n"))
-    started = [run.to_upserts(like_hours, "like_hours", schema), run.to_upserts(comment_hours, "comment_hours", schema),
-               run.to_upserts(post_hours, "post_hours", schema)]
+    started = [_likes(run), run.to_upserts(comment_hours, "comment_hours", schema), run.to_upserts(post_hours, "post_hours", schema)]
     await_all([q for q, _ in started])
-    likes, comments, posts = (log.current(["posting_hour"]) for _, log in started)
+    likes, comments, posts = (log.current() for _, log in started)
+    likes = likes.where(timed).groupBy(_hour()).agg(F.count(F.lit(1)).alias("n"))
     return (
         likes.select("posting_hour", F.col("n").alias("total_likes"))
         .join(comments.select("posting_hour", F.col("n").alias("total_comments")), "posting_hour")
@@ -176,8 +183,8 @@ def user_activity_summary(run: StreamRun, users: DataFrame) -> DataFrame:
     await_all([owners_query, like_query, comment_query])
     owners = run.read_files("photo_owners", "photo_id long, owner_id long")
     per_owner = (
-        owners.join(like_log.current(["photo_id"]).withColumnRenamed("n", "_likes"), "photo_id", "left")
-        .join(comment_log.current(["photo_id"]).withColumnRenamed("n", "_comments"), "photo_id", "left")
+        owners.join(like_log.current().withColumnRenamed("n", "_likes"), "photo_id", "left")
+        .join(comment_log.current().withColumnRenamed("n", "_comments"), "photo_id", "left")
         .groupBy(F.col("owner_id").alias("user_id"))
         .agg(
             F.count(F.lit(1)).alias("count_post"),
@@ -194,15 +201,12 @@ def monthly_engagement(run: StreamRun, users: DataFrame) -> DataFrame:
     """Monthly engagement scores and ranks from event streams against static accounts.
 
     Given counts are maintained per (account, month) and received counts per (post,
-    month); the like counts follow the like changelog, so a replay that moves a like
-    to an earlier month moves its counts too. Zero-fill and ranks are computed when the
-    result is read, from the maintained counts.
+    month). Likes are counted from the maintained likes when the result is read, as a
+    replay can move one to an earlier month, and so are zero-fill and ranks.
     """
-    run_like_changelog(run)
     month = engagement.month_of_year(F.col("created_at")).alias("period")
     photos = run.stream("photos")
     comments = run.stream("comments")
-    changes = run.changelog_stream()
     one = F.count(F.lit(1)).alias("n")
     owners_query = run.to_files(photos.select(F.col("id").alias("photo_id"), F.col("user_id").alias("owner_id")), "photo_owners")
     by_user, by_post = "user_id long, period long, n long", "photo_id long, period long, n long"
@@ -210,15 +214,15 @@ def monthly_engagement(run: StreamRun, users: DataFrame) -> DataFrame:
         "total_posts": run.to_upserts(photos.groupBy("user_id", month).agg(one), "posts", by_user),
         "comments_given": run.to_upserts(comments.groupBy("user_id", month).agg(one), "comments_given", by_user),
         "comments_got": run.to_upserts(comments.groupBy("photo_id", month).agg(one), "comments_got", by_post),
-        "likes_given": run.to_upserts(changes.groupBy("user_id", month).agg(F.sum("delta").alias("n")), "likes_given", by_user),
-        "likes_got": run.to_upserts(changes.groupBy("photo_id", month).agg(F.sum("delta").alias("n")), "likes_got", by_post),
     }
-    await_all([owners_query] + [q for q, _ in started.values()])
+    like_query, like_log = _likes(run)
+    await_all([owners_query, like_query] + [q for q, _ in started.values()])
+    counted = {column: log.current() for column, (_, log) in started.items()}
+    for column, who in (("likes_given", "user_id"), ("likes_got", "photo_id")):
+        counted[column] = like_log.current().groupBy(who, month).agg(one)
     owners = run.read_files("photo_owners", "photo_id long, owner_id long")
     parts = []
-    for column, (_, log) in started.items():
-        keys = ["photo_id", "period"] if column.endswith("_got") else ["user_id", "period"]
-        current = log.current(keys)
+    for column, current in counted.items():
         if column.endswith("_got"):
             current = current.join(owners, "photo_id").select(F.col("owner_id").alias("user_id"), "period", "n")
         parts.append(

@@ -3,7 +3,9 @@
 ``UpsertLog`` receives, per micro-batch, the new value of every key that changed and
 commits it through a ``ResultStore`` under the batch id. A replayed batch commits the
 same rows again under the same name, and readers take the newest commit per batch
-and the value from the latest batch per key, so replays never double count.
+and the value from the latest batch per key, so replays never double count. Every
+``COMPACT_AFTER`` batches the current values are written as one table, and readers
+open only that table and the batches after it.
 """
 
 from __future__ import annotations
@@ -16,26 +18,39 @@ from pyspark.sql import types as T
 
 from snapmetrics.sources.store import ResultStore
 
+COMPACT_AFTER = 20
+_WHOLE = "whole"
+
 
 class UpsertLog:
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    """Latest value of every key; ``keys`` name the key columns of ``schema``."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str]):
         self.spark = spark
         self.store = ResultStore(spark, root)
         self.schema = schema
+        self.keys = list(keys)
 
     def write_batch(self, frame: DataFrame, batch_id: int) -> None:
         self.store.write(f"batch_{batch_id:012d}", frame.withColumn("_batch", F.lit(batch_id).cast("long")))
+        if (batch_id + 1) % COMPACT_AFTER == 0:
+            self.store.write(_WHOLE, self._latest(), run=f"{batch_id:012d}")
+
+    def paths(self) -> list[str]:
+        """The last compacted table and the batches after it."""
+        committed = self.store.latest()
+        whole = committed.pop(_WHOLE, None)
+        after = f"batch_{whole['run']}" if whole else ""
+        return ([whole["path"]] if whole else []) + [r["path"] for name, r in sorted(committed.items()) if name > after]
 
-    def changes(self) -> DataFrame:
-        """All committed per-batch rows, with their batch id."""
-        paths = [r["path"] for _, r in sorted(self.store.latest().items())]
+    def _latest(self) -> DataFrame:
         schema = T.StructType([*self.schema.fields, T.StructField("_batch", T.LongType())])
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        paths = self.paths()
+        changes = self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        values = [f.name for f in self.schema.fields if f.name not in self.keys]
+        latest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*values, "_batch"), F.col("_batch")).alias("_v"))
+        return latest.select(*self.keys, *[F.col(f"_v.{v}").alias(v) for v in (*values, "_batch")])
 
-    def current(self, keys: Sequence[str]) -> DataFrame:
+    def current(self) -> DataFrame:
         """The latest value of every key."""
-        values = [f.name for f in self.schema.fields if f.name not in keys]
-        latest = self.changes().groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_v"))
-        return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+        return self._latest().drop("_batch")

@@ -115,3 +115,16 @@ def test_audit_summary_matches_its_finding_lists(spark, data_root, scratch):
     keys = store.read("key_violations").where("table_name = 'tags'").agg(F.sum("duplicate_keys")).first()[0]
     assert found[("key_violations", "tags")] == keys
     assert len(found) == 6 + 1 + 1 + 1 + 7 + 5 + 7
+
+
+def test_a_stopped_load_goes_on_when_started_again(spark, data_root):
+    path = f"{data_root}/odd"
+    with pytest.raises(batch.LoadInterrupted):
+        pipeline.resume_interrupted_load(spark, path, stop_after=3)
+    with pytest.raises(batch.LoadInterrupted):  # five of eight chunks are left, not eight
+        pipeline.resume_interrupted_load(spark, path, stop_after=4)
+    comments = load_tables(spark, path).comments
+    loaded = pipeline.resume_interrupted_load(spark, path)
+    assert loaded.exceptAll(comments).count() == 0 and comments.exceptAll(loaded).count() == 0
+    with pytest.raises(batch.LoadInterrupted):  # the next one is a new load
+        pipeline.resume_interrupted_load(spark, path, stop_after=7)
