@@ -25,6 +25,9 @@ COMBINED = 2
 ONE_IN = 2000
 FEW = 20
 SKETCH = 1024
+#: Sets of at least LONG shingles differ in too many for that sketch and have a finer one besides.
+LONG = 1000
+FINE_SKETCH = 16384
 
 
 def most_different(size, percent: int):
@@ -32,22 +35,28 @@ def most_different(size, percent: int):
     return size * (100 - percent) // percent
 
 
+def parities(own: np.ndarray, bits: int) -> np.ndarray:
+    """One bit per remainder of the hashes: whether an odd number of shingles has it."""
+    odd = np.bincount((own >> np.uint64(8)) % np.uint64(bits), minlength=bits).astype(np.uint8) & 1
+    return np.packbits(odd).view(np.int64)
+
+
 def describe(text: Column, size: int, percent: int) -> Column:
     """Struct of a text's shingle set: ``n``, an id of its content, a parity sketch and the shingles that come first."""
 
-    @F.arrow_udf("n long, set_id binary, sketch array<long>, first array<long>")
+    @F.arrow_udf("n long, set_id binary, sketch array<long>, fine array<long>, first array<long>")
     def sets(texts: pa.Array) -> pa.Array:
-        n, ids, sketches, first = [], [], [], []
+        n, ids, sketches, fine, first = [], [], [], [], []
         for t in texts:
             own = shingles(words(t.as_py()), size)
             n.append(len(own))
             ids.append(xxhash.xxh3_128_digest(own.tobytes()))
-            odd = np.bincount((own >> np.uint64(8)) % np.uint64(SKETCH), minlength=SKETCH).astype(np.uint8) & 1
-            sketches.append(np.packbits(odd).view(np.int64))
+            sketches.append(parities(own, SKETCH))
+            fine.append(parities(own, FINE_SKETCH) if len(own) >= LONG else [])
             order = np.sort(mix64(own + np.uint64(1)))
             first.append(order[: COMBINED * (most_different(len(own), percent) + 1)].view(np.int64) if len(own) else [])
-        columns = [pa.array(n, pa.int64()), pa.array(ids, pa.binary()), pa.array(sketches, pa.list_(pa.int64())), pa.array(first, pa.list_(pa.int64()))]
-        return pa.StructArray.from_arrays(columns, ["n", "set_id", "sketch", "first"])
+        columns = [pa.array(n, pa.int64()), pa.array(ids, pa.binary()), pa.array(sketches, pa.list_(pa.int64())), pa.array(fine, pa.list_(pa.int64())), pa.array(first, pa.list_(pa.int64()))]
+        return pa.StructArray.from_arrays(columns, ["n", "set_id", "sketch", "fine", "first"])
 
     return sets(text)
 
@@ -90,6 +99,11 @@ def _alike(percent: int, bits: int = SKETCH) -> Column:
 
 def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` of set ids whose whole sets are similar."""
+    fine = sets.select("set_id", F.struct("n", "fine").alias("about"))
+    x, y = (fine.select(F.col("set_id").alias(side), F.col("about").alias(name)) for side, name in (("a", "x"), ("b", "y")))
+    differing = F.aggregate(F.zip_with("x.fine", "y.fine", lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda total, bits: total + bits)
+    unsure = (F.size("x.fine") != F.size("y.fine")) | (differing <= F.floor(F.least("x.n", "y.n") * (100 - percent) / percent))
+    pairs = stored(pairs.join(x, "a").join(y, "b").where(unsure).select("a", "b"), "likely-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets.select("set_id", "least_id", "body"), "set_id")
     wanted = stored(wanted, "wanted-sets")
 
@@ -119,7 +133,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, key
     """
     rows = docs.select(F.col(key).alias("doc_id"), F.xxhash64(text).alias("body"), describe(F.col(text), size, percent).alias("s")).select("doc_id", "body", "s.*")
     rows = stored(rows, "shingle-rows")
-    sets = rows.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("least_id"), *(F.any_value(c).alias(c) for c in ("n", "body", "sketch")))
+    sets = rows.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("least_id"), *(F.any_value(c).alias(c) for c in ("n", "body", "sketch", "fine")))
     sets = stored(sets, "distinct-sets")
     large = rows.where(F.lit(100 - percent) * F.col("n") >= percent)
     often = max(FEW, rows.count() // ONE_IN)

@@ -141,6 +141,7 @@ def shingle_sets(texts, size):
 @pytest.mark.parametrize(("size", "percent", "few"), [(3, 90, 20), (5, 80, 20), (3, 90, 1), (5, 80, 1)])
 def test_near_duplicates_against_all_pairs(spark, odd, monkeypatch, size, percent, few):
     monkeypatch.setattr(shingle_join, "FEW", few)
+    monkeypatch.setattr(shingle_join, "LONG", 20 * few)
     texts = []
     for base in range(12):
         words = made_up(10 + 17 * base, WORDS, base)
