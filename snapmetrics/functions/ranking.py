@@ -14,12 +14,6 @@ geometrically (eight bins per doubling of the score). The bin is a pure function
 the score, so every branch of the plan agrees on it without sampling or a checkpoint;
 a bin holds only the distinct scores that fall into it, and a table with one row per
 bin (at most a few hundred per group) gives each bin the total of all higher bins.
-
-For running totals over rows rather than distinct scores (``running_totals``, used for
-surrogate ids) the table is sorted with a range partitioning and checkpointed, each
-partition's total is summed, a small table with one row per (partition, group) turns
-those into offsets, and each partition adds its offset to a running sum computed
-inside the partition.
 """
 
 from __future__ import annotations
@@ -29,34 +23,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def running_totals(
-    frame: DataFrame, weight: str, order_by: Sequence[Column], group_by: Sequence[str] = (), out: str = "before"
-) -> DataFrame:
-    """Add ``out`` = sum of ``weight`` over the rows before each row, per group, in a total order.
-
-    ``order_by`` must order rows totally within a group. The rows are sorted by
-    (group, order) into range partitions and checkpointed, which fixes each row's
-    partition and position; the sum of earlier partitions of the same group comes
-    from a table with one row per (partition, group), which is bounded by the
-    partition count times the group count.
-    """
-    from snapmetrics.session import checkpoint
-
-    groups = list(group_by)
-    fixed = checkpoint(frame.orderBy(*[F.col(g).asc_nulls_first() for g in groups], *order_by))
-    located = fixed.withColumns({"_part": F.spark_partition_id(), "_pos": F.monotonically_increasing_id()})
-    per_part = located.groupBy("_part", *groups).agg(F.sum(weight).alias("_part_sum"))
-    earlier = Window.partitionBy(*[F.col(g) for g in groups]).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.select("_part", *groups, F.coalesce(F.sum("_part_sum").over(earlier), F.lit(0)).alias("_offset"))
-    inside = Window.partitionBy("_part", *groups).orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
-    cond = [F.col("_l._part") == F.col("_o._part")] + [F.col(f"_l.{g}").eqNullSafe(F.col(f"_o.{g}")) for g in groups]
-    # One row per (partition, group): bounded by partitions x groups.
-    with_offsets = located.alias("_l").join(F.broadcast(offsets.alias("_o")), cond, "inner").select("_l.*", "_o._offset")
-    before = F.col("_offset") + F.coalesce(F.sum(weight).over(inside), F.lit(0))
-    return with_offsets.withColumn(out, before.cast("long")).drop("_part", "_pos", "_offset")
-
-
 # Score bins per doubling of the score's magnitude: a bin spans about 9% of its scores.
 BINS_PER_DOUBLING = 8
 

@@ -1,7 +1,7 @@
 """Runnable jobs: each takes (spark, tables_dir) and returns the report as a DataFrame.
 
 ``tables_dir`` is a folder holding one Parquet table per name (``users.parquet``,
-``photos.parquet``, ...). Beside each job lies ``<report>.sql``: the same report
+``photos.parquet``, ...). Beside some jobs lies ``<report>.sql``: the same report
 written as plain SQL over views named after the tables, used by the test suite as an
 independent statement of what the job must return.
 """
