@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from .text import mix64
 
 MARK = "▁"
-_KEPT_ARCS = 3_000_000
+_KEPT_ARCS = 1_000_000
 #: Characters that are sampled together; a longer text is taken alone.
 _GROUP_CHARS = 1_000_000
 
