@@ -1,7 +1,10 @@
 WITH events AS (
     SELECT user_id, created_dat AS created_at FROM photos WHERE created_dat IS NOT NULL
     UNION ALL
-    SELECT user_id, created_at FROM likes WHERE created_at IS NOT NULL
+    SELECT user_id, min(created_at) AS created_at
+    FROM likes
+    WHERE created_at IS NOT NULL AND photo_id IS NOT NULL
+    GROUP BY user_id, photo_id
     UNION ALL
     SELECT user_id, created_at FROM comments WHERE created_at IS NOT NULL
 ),
