@@ -133,8 +133,10 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, key
     """
     rows = docs.select(F.col(key).alias("doc_id"), F.xxhash64(text).alias("body"), describe(F.col(text), size, percent).alias("s")).select("doc_id", "body", "s.*")
     rows = stored(rows, "shingle-rows")
-    sets = rows.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("least_id"), *(F.any_value(c).alias(c) for c in ("n", "body", "sketch", "fine")))
-    sets = stored(sets, "distinct-sets")
+    # Different texts may have one set, so its key and text must come from one row; NULL keys come last, as they name no group.
+    least = F.min(F.struct(F.isnull("doc_id").alias("keyless"), "doc_id", "body")).alias("least")
+    sets = rows.where("n > 0").groupBy("set_id").agg(least, *(F.any_value(c).alias(c) for c in ("n", "sketch", "fine")))
+    sets = stored(sets.select("set_id", F.col("least.doc_id").alias("least_id"), "least.body", "n", "sketch", "fine"), "distinct-sets")
     large = rows.where(F.lit(100 - percent) * F.col("n") >= percent)
     often = max(FEW, rows.count() // ONE_IN)
     counted = large.select(F.explode("first").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") > often)

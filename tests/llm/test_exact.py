@@ -173,6 +173,20 @@ def test_near_duplicates_against_all_pairs(spark, odd, monkeypatch, size, percen
     assert found == expected
 
 
+def test_near_copies_of_texts_that_differ_in_case_and_white_space_only(spark):
+    rows, expected = [], {}
+    for group in range(0, 200, 10):
+        words = made_up(40, WORDS, group)
+        text = " ".join(words)
+        variants = [" ".join([*words, "more"]), text.upper(), text.title(), text, "  ".join(words), "\n".join(words)]
+        rows += [(group + i, t) for i, t in enumerate(variants)] + [(None, f" {text}")]
+        expected |= {group + i: group for i in range(len(variants))}
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    found = shingle_join.near_duplicate_groups(docs, 3, 90).collect()
+    assert {r.doc_id: r.component_id for r in found if r.doc_id is not None} == expected
+    assert sorted(r.component_id for r in found if r.doc_id is None) == list(range(0, 200, 10))
+
+
 def words_apart(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
