@@ -12,8 +12,10 @@ from pyspark.sql import Window
 
 from .stored import only_marked, stored
 
-#: Shorter lines, such as headings and list marks, are never removed.
+#: Lines with fewer words and fewer characters, such as short headings and list marks, are never removed.
 LEAST_WORDS = 5
+#: Long lines count whatever their words, as many languages put no spaces between them.
+LEAST_CHARS = 12
 #: Lines with fewer words count as copies only when they are equal.
 LEAST_EDITED = 8
 
@@ -38,7 +40,7 @@ def _ends(line: Column, words: Column) -> Column:
 def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
     lines = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("body"), F.posexplode(F.split(text, "\n")).alias("no", "line"))
     words = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1
-    lines = lines.withColumn("words", words).where(F.col("words") >= LEAST_WORDS)
+    lines = lines.withColumn("words", words).where((F.col("words") >= LEAST_WORDS) | (F.char_length("line") >= LEAST_CHARS))
     return lines.select(F.xxhash64("line", F.lit(1)).alias("line_id"), F.struct("key", "body", "no").alias("place"), "line", "words")
 
 
@@ -85,14 +87,14 @@ def _near_lines(first: DataFrame, lines: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Numbers (from 0) of the lines to remove, as ``repeated`` per ``key`` and hash of the text (``body``).
 
-    A line of at least 5 words goes if an equal line stands earlier, or, from 8 words on, an
-    earlier line of at least 8 words from which one inserted, removed or changed word
-    separates it. Earlier means a smaller key (NULL first) or, within a text, a smaller
+    A line of at least 5 words or 12 characters goes if an equal line stands earlier, or, from
+    8 words on, an earlier line of at least 8 words from which one inserted, removed or
+    changed word separates it. Earlier means a smaller key (NULL first) or, within a text, a smaller
     number. A line also goes if the earlier one goes itself.
     """
     lines = _lines(docs, key, text)
     first = lines.select("line_id", "place", _ends(F.col("line"), F.col("words")).alias("ends"))
-    first = stored(first.groupBy("line_id").agg(F.min("place").alias("place"), F.any_value("ends").alias("ends"), F.count("*").alias("n")), "first-lines")
+    first = stored(first.groupBy("line_id").agg(F.min("place").alias("place"), F.any_value("ends").alias("ends"), F.count("*").alias("n")).where("n > 1 or size(ends) > 0"), "first-lines")
     near = _near_lines(first, lines).withColumn("near", F.lit(True))
     gone = first.select("line_id", F.col("place").alias("first_place"), "n").join(near, "line_id", "left").where("n > 1 or near")
     places = lines.select("line_id", "place").join(gone, "line_id")

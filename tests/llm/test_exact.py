@@ -225,6 +225,14 @@ def test_repeated_lines_against_all_pairs(spark, odd):
     assert joined[0].body is None
 
 
+def test_repeated_lines_with_few_spaces(spark):
+    long = ["未经许可不得转载本网站的任何内容", "All rights reserved.", "ห้ามคัดลอกโดยไม่ได้รับอนุญาต"]
+    short = ["目录", "Contents", "* * *"]
+    docs = spark.createDataFrame([(i, "\n".join([*long, f"{i}", *short])) for i in range(3)], "doc_id long, text string")
+    found = {r.doc_id: r.text.split("\n") for r in line_dedup.without_repeated_lines(docs).collect()}
+    assert found == {0: [*long, "0", *short], 1: ["1", *short], 2: ["2", *short]}
+
+
 def test_shards_are_whole_gapless_and_grow_into_the_new_one(spark, odd):
     docs = odd.union(spark.range(100, 2100).selectExpr("id", "repeat('copy ', 20)", "'x'", "'y'"))
     placed = shards.shuffled_shards(docs, 8, bucket_bytes=4000)
