@@ -49,8 +49,12 @@ class PieceSampler:
         self.reset()
 
     def reset(self) -> None:
-        """Node 0 is the start of every word; each other node is a beginning shared by all words that have it."""
-        self.node_of = {"": 0}
+        """Node 0 is the start of every word; each other node is a beginning shared by all words that have it.
+
+        A node is found by the node before it and its last character, so that a long word needs no copies of its beginnings.
+        """
+        self.node_after: dict[int, int] = {}
+        self.last_node: dict[str, int] = {}
         self.total = [0.0]
         self.reach = np.empty(0)
         self.before = self.piece = np.empty(0, np.int64)
@@ -60,12 +64,13 @@ class PieceSampler:
         reach: list[float] = []
         before: list[int] = []
         piece: list[int] = []
-        node_of, total, weight, tails = self.node_of, self.total, self.weight, self.tails
+        node_after, total, weight, tails = self.node_after, self.total, self.weight, self.tails
         for word in unseen:
             nodes = [0]
             plain = MARK not in word[1:]
-            for j in range(1, len(word) + 1):
-                known = node_of.get(word[:j])
+            for j, char in enumerate(word, 1):
+                step = nodes[-1] << 21 | ord(char)
+                known = node_after.get(step)
                 if known is not None:
                     nodes.append(known)
                     continue
@@ -76,8 +81,8 @@ class PieceSampler:
                         which, w = weight[part]
                         into.append((total[nodes[i]] + w, nodes[i], which))
                     i -= 1
-                if word[j - 1] not in weight or not plain and j > 1 and word[j - 1] == MARK:
-                    at, spelled = nodes[j - 1], word[j - 1].encode()
+                if char not in weight or not plain and j > 1 and char == MARK:
+                    at, spelled = nodes[-1], char.encode()
                     sofar = total[at] + self.byte_weight * len(spelled)
                     for b in spelled[:-1]:
                         reach.append(len(total) + 1.0)
@@ -98,8 +103,9 @@ class PieceSampler:
                     reach[k] = node + reach[k] / summed
                 reach[-1] = node + 1.0
                 total.append(top + math.log(summed))
-                node_of[word[:j]] = node
+                node_after[step] = node
                 nodes.append(node)
+            self.last_node[word] = nodes[-1]
         self.reach = np.concatenate([self.reach, reach])
         self.before = np.concatenate([self.before, np.array(before, np.int64)])
         self.piece = np.concatenate([self.piece, np.array(piece, np.int64)])
@@ -110,13 +116,13 @@ class PieceSampler:
         found = [w for ws in split for w in ws]
         if len(self.reach) > _KEPT_ARCS:
             self.reset()
-        if unseen := set(found).difference(self.node_of):
+        if unseen := set(found).difference(self.last_node):
             self.add(unseen)
         n_words = np.array([len(ws) for ws in split], np.int64)
         first = np.repeat(np.cumsum(n_words) - n_words, n_words)
         place = np.arange(len(found)) - first
         state = mix64(np.repeat(np.array(keys, np.int64).astype(np.uint64), n_words) + mix64(place + 1))
-        at = np.fromiter(map(self.node_of.__getitem__, found), np.int64, len(found))
+        at = np.fromiter(map(self.last_node.__getitem__, found), np.int64, len(found))
         alive, drawn = np.arange(len(found)), []
         step = 0
         while len(alive):

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import tracemalloc
 from itertools import combinations
 
 import pytest
@@ -62,6 +63,17 @@ def test_piece_samples_follow_the_weights_of_all_segmentations():
     assert all(abs(seen.get(k, 0) / len(keys) - w / total) < 0.015 for k, w in weights.items())
 
 
+def test_long_texts_without_spaces_take_little_memory():
+    lattice = sampled_pieces.PieceSampler(piece_model(), 1.0)
+    text = "".join(made_up(20_000, "abcdefghij\n", 1))
+    tracemalloc.start()
+    ids, _ = lattice.sample([text], [1])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert lattice.decode(ids.tolist()) == text
+    assert peak < 2_000 * len(text)
+
+
 def test_piece_counts_equal_greedy_matching(spark, odd):
     pieces = ["▁", "▁a", "▁ab", "abc", "b", "bcd", "c", "cde", "cd", "e", "ï"]
     known = set(pieces)
