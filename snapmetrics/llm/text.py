@@ -35,7 +35,7 @@ def shingles(tokens: list[bytes], size: int) -> np.ndarray:
     """
     if not tokens:
         return np.empty(0, np.uint64)
-    if len(tokens) <= size:
+    if len(tokens) < size:
         return np.array([xxhash.xxh64_intdigest(b" ".join(tokens))], np.uint64)
     hashed = np.fromiter(map(xxhash.xxh64_intdigest, tokens), np.uint64, len(tokens))
     count = len(tokens) - size + 1

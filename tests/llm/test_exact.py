@@ -199,6 +199,11 @@ def test_near_copies_of_texts_that_differ_in_case_and_white_space_only(spark):
     assert sorted(r.component_id for r in found if r.doc_id is None) == list(range(0, 200, 10))
 
 
+def test_texts_of_one_repeated_word_have_equal_sets(spark):
+    docs = spark.createDataFrame([(1, "ha ha ha"), (2, "ha ha ha ha"), (3, "ha ha")], "doc_id long, text string")
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.near_duplicate_groups(docs, 3, 90).collect()} == {1: (1, 1), 2: (1, 1), 3: (1, 3)}
+
+
 def words_apart(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
