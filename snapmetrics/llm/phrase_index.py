@@ -98,8 +98,8 @@ def search(index: DataFrame, phrases: Phrases, counts: dict[int, int], reach: in
     ``exact``: runs of words covered by whole windows of the item; the lists of a window's
     terms are shifted by their offset in the window and intersected, the rarest first.
     ``near``: the ``near_terms`` rarest terms of a window lie within ``reach`` words of the
-    rarest one in any order, outside every exact match; a window with fewer distinct terms
-    has no such matches.
+    rarest one in any order and in the same document, outside every exact match; a window
+    with fewer distinct terms has no such matches.
     """
     key_type = index.schema["doc_keys"].dataType.elementType.simpleString()
     plans = []
@@ -114,7 +114,7 @@ def search(index: DataFrame, phrases: Phrases, counts: dict[int, int], reach: in
         at = np.searchsorted(places, x)
         return places[np.minimum(at, len(places) - 1)] == x
 
-    def find(postings: dict[int, np.ndarray]) -> Iterator[tuple[int, str, np.ndarray, np.ndarray]]:
+    def find(postings: dict[int, np.ndarray], begins: np.ndarray, n_words: np.ndarray) -> Iterator[tuple[int, str, np.ndarray, np.ndarray]]:
         exact: dict[int, list[tuple[np.ndarray, int]]] = {}
         near: dict[int, list[np.ndarray]] = {}
         for item, length, terms in plans:
@@ -132,6 +132,13 @@ def search(index: DataFrame, phrases: Phrases, counts: dict[int, int], reach: in
                 for t in rarest[1:]:
                     other = postings[t]
                     at = at[np.searchsorted(other, at + reach, side="right") > np.searchsorted(other, at - reach)]
+                # The few places left are looked at again within the borders of their documents.
+                doc = np.searchsorted(begins, at, side="right") - 1
+                low, high = np.maximum(at - reach, begins[doc]), np.minimum(at + reach, begins[doc] + n_words[doc] - 1)
+                together = np.ones(len(at), bool)
+                for t in rarest[1:]:
+                    together &= np.searchsorted(postings[t], high, side="right") > np.searchsorted(postings[t], low)
+                at = at[together]
                 if len(at):
                     near.setdefault(item, []).append(at)
         for item in sorted({*exact, *near}):
@@ -153,7 +160,7 @@ def search(index: DataFrame, phrases: Phrases, counts: dict[int, int], reach: in
                 values = {name: batch[name][row].values for name in batch.schema.names}
                 begins = values["begins"].to_numpy()
                 lists = np.split(values["places"].to_numpy(), values["until"].to_numpy()[:-1])
-                for item, kind, start, stop in find(dict(zip(values["term"].to_pylist(), lists, strict=False))):
+                for item, kind, start, stop in find(dict(zip(values["term"].to_pylist(), lists, strict=False)), begins, values["n_words"].to_numpy()):
                     doc = np.searchsorted(begins, start, side="right") - 1
                     columns = [values["doc_keys"].take(pa.array(doc)), pa.array(np.full(len(doc), item), pa.int32()), pa.array([kind] * len(doc), pa.string()), pa.array(start - begins[doc], pa.int64()), pa.array(stop - begins[doc], pa.int64())]
                     yield pa.RecordBatch.from_arrays(columns, ["doc_key", "item", "kind", "start", "stop"])

@@ -142,6 +142,14 @@ def test_benchmark_words_against_brute_force(spark, odd):
     assert not found
 
 
+def test_near_matches_stay_within_a_document(spark):
+    item = made_up(10, WORDS, 3)
+    texts = [" ".join(item[:2]), " ".join(item[2:4]), None, " ".join(made_up(30, ["other"], 1)), " ".join(reversed(item[:4]))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = phrase_index.contamination(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert {r.doc_id: r.n_near for r in found} == {0: 0, 1: 0, 2: 0, 3: 0, 4: 1}
+
+
 def shingle_sets(texts, size):
     sets = []
     for t in texts:
