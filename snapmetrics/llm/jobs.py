@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import fingerprints, line_dedup, phrase_index, quality, sampled_pieces, shards, shingle_join, token_counts, toxicity, url_filter
+from . import filter_audit, fingerprints, host_rules, line_dedup, phrase_index, quality, sampled_pieces, shards, shingle_join, token_counts, toxicity, url_filter
 from .labelled import held_out
 
 #: Crawl policy of the page table: host with path prefix, and what to do with matching URLs.
@@ -106,3 +106,13 @@ def training_shards(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group of every document under links of Jaccard similarity 0.9 on three-word shingles."""
     return shingle_join.near_duplicate_groups(table(spark, folder, "documents"), size=3, percent=90)
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule measures of every document, and whether it and its source pass."""
+    return host_rules.judge(table(spark, folder, "documents"), host="source")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove per source, at each step of each of their orders."""
+    return filter_audit.audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"), part="source")
