@@ -27,6 +27,8 @@ COUNTS = 32
 #: Words that one cell may hold, as estimated from a sample of at most SAMPLE words.
 CELL = 50_000
 SAMPLE = 200_000
+#: Lower and upper corner of the box around all letter counts.
+SPACE = np.zeros(2, np.uint64), ~np.zeros(2, np.uint64)
 _STEPS = 2**30
 _LEAF = 64
 _BLOCK = 32_768
@@ -60,23 +62,33 @@ def letters_of(words: list[str], length: int) -> np.ndarray:
 
 
 def letter_counts(letters: np.ndarray) -> np.ndarray:
-    """How often each kind of letter occurs in each word, up to 127 times."""
+    """How often each kind of letter occurs in each word, up to 4 times, as 128 bits.
+
+    A count of 3 is written 1110, so the steps between two rows of counts are the bits in which they differ.
+    """
     rows = np.arange(len(letters))[:, None] * COUNTS
-    return np.minimum(np.bincount((rows + (letters & 31)).ravel(), minlength=len(letters) * COUNTS), 127).astype(np.int8).reshape(-1, COUNTS)
+    counts = np.bincount((rows + (letters & 31)).ravel(), minlength=len(letters) * COUNTS).reshape(-1, COUNTS, 1)
+    return np.packbits((counts > np.arange(4)).reshape(-1, 4 * COUNTS), axis=1).view(np.uint64)
+
+
+def bits_set(codes: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(codes[..., 0]) + np.bitwise_count(codes[..., 1])
 
 
 def box_distance(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """Steps from each point to the box between ``low`` and ``high``."""
-    return (np.maximum(low - points, 0) + np.maximum(points - high, 0)).sum(axis=-1, dtype=np.int16)
+    return bits_set((low & ~points) | (points & ~high))
 
 
-def cut(points: np.ndarray) -> tuple[int, int] | None:
-    """Where to halve the points: an axis, and the largest value of the lower half. None if all are equal."""
-    low, high = points.min(axis=0), points.max(axis=0)
-    if (low == high).all():
+def halves(points: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
+    """The count that cuts the points most evenly, as one bit, and which points reach it. None if all are equal."""
+    bits = np.unpackbits(points.view(np.uint8), axis=1)
+    uneven = np.abs(bits.mean(axis=0, dtype=np.float32) - 0.5)
+    best = int(uneven.argmin())
+    upper = bits[:, best].astype(bool)
+    if upper.all() or not upper.any():
         return None
-    axis = int(points.var(axis=0, dtype=np.float32).argmax())
-    return axis, int(min(np.median(points[:, axis]), high[axis] - 1))
+    return np.packbits(np.arange(4 * COUNTS) == best).view(np.uint64), upper
 
 
 class CountTree:
@@ -90,10 +102,10 @@ class CountTree:
             inside = points[own]
             if parent is not None:
                 self.nodes[parent][3].append(len(self.nodes))
-            self.nodes.append((inside.min(axis=0), inside.max(axis=0), own, []))
-            if len(own) > _LEAF and (halves := cut(inside)):
-                lower = inside[:, halves[0]] <= halves[1]
-                grow += [(own[lower], len(self.nodes) - 1), (own[~lower], len(self.nodes) - 1)]
+            self.nodes.append((np.bitwise_and.reduce(inside), np.bitwise_or.reduce(inside), own, []))
+            if len(own) > _LEAF and (found := halves(inside)):
+                upper = found[1]
+                grow += [(own[~upper], len(self.nodes) - 1), (own[upper], len(self.nodes) - 1)]
 
     def within(self, asked: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Numbers of all points of ``asked`` and of the tree that are ``radius`` steps apart at most, in parts."""
@@ -105,8 +117,7 @@ class CountTree:
             if children:
                 visits += [(child, who) for child in children]
             elif len(who):
-                steps = np.abs(asked[who][:, None] - self.points[own]).sum(axis=2, dtype=np.int16)
-                left, right = np.nonzero(steps <= radius)
+                left, right = np.nonzero(bits_set(asked[who][:, None] ^ self.points[own]) <= radius)
                 yield who[left], own[right]
 
 
@@ -142,26 +153,21 @@ def cells(sample: list[str], share: float) -> dict[int, tuple[np.ndarray, np.nda
     plan = {}
     for length in sorted({len(w) for w in sample}):
         points = letter_counts(letters_of([w for w in sample if len(w) == length], length))
-        done, grow = [], [(points, np.zeros(COUNTS, np.int8), np.full(COUNTS, 127, np.int8))]
+        done, grow = [], [(points, *SPACE)]
         while grow:
             own, low, high = grow.pop()
-            halves = cut(own) if len(own) > CELL * share else None
-            if halves is None:
+            found = halves(own) if len(own) > CELL * share else None
+            if found is None:
                 done.append((low, high))
                 continue
-            axis, value = halves
-            below, above = high.copy(), low.copy()
-            below[axis], above[axis] = value, value + 1
-            lower = own[:, axis] <= value
-            grow += [(own[lower], low, below), (own[~lower], above, high)]
+            bit, upper = found
+            grow += [(own[~upper], low, high & ~bit), (own[upper], low | bit, high)]
         plan[length] = np.array([low for low, _ in done]), np.array([high for _, high in done])
     return plan
 
 
 def cells_of(word: Column, plan: dict[int, tuple[np.ndarray, np.ndarray]]) -> Column:
     """Struct of the cell that holds a word (``own``) and of all cells that may hold near words (``search``)."""
-    whole = np.zeros((1, COUNTS), np.int8), np.full((1, COUNTS), 127, np.int8)
-
     @F.arrow_udf("own long, search array<long>")
     def place(words: pa.Array) -> pa.Array:
         texts = words.to_pylist()
@@ -172,7 +178,7 @@ def cells_of(word: Column, plan: dict[int, tuple[np.ndarray, np.ndarray]]) -> Co
         for length, who in by_length.items():
             points = letter_counts(letters_of([texts[i] for i in who], length))
             for other in (length - 1, length, length + 1):
-                for number, (low, high) in enumerate(zip(*plan.get(other, whole), strict=True)):
+                for number, (low, high) in enumerate(zip(*plan.get(other, ([SPACE[0]], [SPACE[1]])), strict=True)):
                     steps, cell = box_distance(points, low, high), other << 32 | number
                     for i in np.flatnonzero(steps <= (2 if other == length else 1)).tolist():
                         search[who[i]].append(cell)
