@@ -191,9 +191,11 @@ def dormant_accounts(users: DataFrame, photos: DataFrame, likes: DataFrame, comm
     """
     from snapmetrics.session import checkpoint
 
+    # Likes of unknown accounts date the newest event, so they are kept here.
+    first_likes = likes.where(F.col("photo_id").isNotNull()).groupBy("user_id", "photo_id").agg(F.min("created_at").alias("created_at"))
     events = (
         photos.select("user_id", "created_at")
-        .unionByName(distinct_likes(likes).select("user_id", "created_at"))
+        .unionByName(first_likes.select("user_id", "created_at"))
         .unionByName(comments.select("user_id", "created_at"))
         .where(F.col("created_at").isNotNull())
     )

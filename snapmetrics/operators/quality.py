@@ -179,6 +179,7 @@ def column_violations(tables: SocialTables, names: tuple[str, ...] = SOCIAL_TABL
 
 # Tables each check covers, for the zero-filled audit summary.
 CHECK_TABLES: dict[str, tuple[str, ...]] = {
+    "column_profile": ALL_TABLES,
     "null_timestamp_rows": ("users", "photos", "comments", "likes", "follows", "tags"),
     "duplicate_comments": ("comments",),
     "duplicate_photos": ("photos",),
@@ -189,12 +190,13 @@ CHECK_TABLES: dict[str, tuple[str, ...]] = {
 }
 
 # Column summed for the findings of a check; other checks count rows.
-CHECK_MEASURE = {"key_violations": "duplicate_keys", "column_violations": "n"}
+CHECK_MEASURE = {"column_profile": "null_count", "key_violations": "duplicate_keys", "column_violations": "n"}
 
 
 def audit_checks(tables: SocialTables) -> dict[str, DataFrame]:
     """All finding lists of the audit, by check name."""
     return {
+        "column_profile": column_profile(tables),
         "null_timestamp_rows": null_timestamp_rows(tables),
         "duplicate_comments": duplicate_comments(tables.comments),
         "duplicate_photos": duplicate_photos(tables.photos),
@@ -206,7 +208,7 @@ def audit_checks(tables: SocialTables) -> dict[str, DataFrame]:
 
 
 def audit_summary(findings: dict[str, DataFrame]) -> DataFrame:
-    """One row per check and covered table: finding rows, or summed counts for the two tally checks."""
+    """One row per check and covered table: finding rows, or summed counts for the tally checks."""
     frames = []
     for check, frame in findings.items():
         tables = CHECK_TABLES[check]

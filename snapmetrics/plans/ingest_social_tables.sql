@@ -22,7 +22,7 @@ WITH passing AS (
     FROM follows
     UNION ALL
     SELECT 'tags', count(*),
-           count(DISTINCT id) FILTER (WHERE id IS NOT NULL AND tag_name IS NOT NULL AND length(tag_name) <= 255)
+           count(DISTINCT lower(tag_name)) FILTER (WHERE id IS NOT NULL AND tag_name IS NOT NULL AND length(tag_name) <= 255)
     FROM tags
     UNION ALL
     SELECT 'photo_tags', count(*),

@@ -119,7 +119,10 @@ def resume_interrupted_load(
 def analysis_steps(t: SocialTables, store: ResultStore) -> list[tuple[str, Callable[[], DataFrame]]]:
     """The analysis in dependency order; later steps read the stored shared relations."""
     read = store.read
+    checks = quality.audit_checks(t)
     return [
+        *((name, lambda frame=frame: frame) for name, frame in checks.items()),
+        ("data_quality_audit", lambda: quality.audit_summary({name: read(name) for name in checks})),
         ("user_activity_summary", lambda: activity.user_activity_summary(t.users, t.photos, t.likes, t.comments)),
         ("monthly_engagement", lambda: engagement.monthly_engagement(t.users, t.photos, t.likes, t.comments)),
         ("lifetime_engagement", lambda: engagement.lifetime_from_monthly(read("monthly_engagement"))),
@@ -150,13 +153,14 @@ def analysis_steps(t: SocialTables, store: ResultStore) -> list[tuple[str, Calla
         ("user_tag_affinity", lambda: marketing.user_tag_affinity(t.likes, t.comments, t.photo_tags, t.tags)),
         ("interest_segments", lambda: marketing.interest_segments(read("user_tag_affinity"))),
         ("brand_ambassadors", lambda: marketing.brand_ambassadors(read("lifetime_engagement"), read("follower_counts"))),
+        ("rename_engagement_type", lambda: batch.replace_value(t.user_interactions, "engagement_type", "Like", "Heart")),
     ]
 
 
 def run_analysis(
     tables: SocialTables, store: ResultStore, run_id: str, stop_after: int | None = None
 ) -> DataFrame:
-    """Run the audit and every report in dependency order, storing each under its name.
+    """Run every check and report in dependency order, storing each under its name.
 
     Steps already committed in this run are skipped, so a run restarted with the same
     store and run id continues where it stopped. ``stop_after`` stops after that many
@@ -175,12 +179,10 @@ def run_analysis(
         done[name] = store.write(name, make(), run=run_id)
         fresh += 1
 
-    findings = ResultStore(spark, f"{store.root}/_audit_findings/{run_id}")
-    step("data_quality_audit", lambda: audit_into(findings, tables))
-    for name, make in analysis_steps(tables, store):
+    steps = analysis_steps(tables, store)
+    for name, make in steps:
         step(name, make)
-    names = ["data_quality_audit"] + [n for n, _ in analysis_steps(tables, store)]
-    rows = [(n, done[n]["rows"]) for n in names]
+    rows = [(name, done[name]["rows"]) for name, _ in steps]
     return spark.createDataFrame(rows, "report_name string, row_count bigint")
 
 

@@ -159,6 +159,23 @@ TABLES: dict[str, Table] = {
             ),
             key=("id",),
         ),
+        # Content type of classified posts.
+        Table(
+            "photo_media",
+            (Column("photo_id", "bigint"), Column("media_type", "string", nullable=True)),
+            key=("photo_id",),
+        ),
+        # Post and time of logged interactions whose target is known.
+        Table(
+            "interaction_targets",
+            (
+                Column("interaction_id", "bigint"),
+                Column("photo_id", "bigint", nullable=True),
+                Column("created_at", "timestamp_ntz", nullable=True),
+            ),
+            key=("interaction_id",),
+            time_column="created_at",
+        ),
     )
 }
 

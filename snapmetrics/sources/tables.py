@@ -43,7 +43,7 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
 
 
 class SocialTables:
-    """The eight tables of one data set, opened lazily on first use.
+    """The tables of one data set, opened lazily on first use.
 
     Attributes hold canonical column names; ``raw(name)`` gives a table as stored.
     Instances can also be built from DataFrames with :meth:`from_frames`, which is how
@@ -110,6 +110,14 @@ class SocialTables:
     def user_interactions(self) -> DataFrame:
         return self.table("user_interactions")
 
+    @cached_property
+    def photo_media(self) -> DataFrame:
+        return self.table("photo_media")
+
+    @cached_property
+    def interaction_targets(self) -> DataFrame:
+        return self.table("interaction_targets")
+
 
 def load_tables(spark: SparkSession, path: str, fmt: str = "parquet") -> SocialTables:
     """Open the tables stored below ``path`` in the given file format."""

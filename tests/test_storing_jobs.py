@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapmetrics.plans import pipeline
-from snapmetrics.sources import batch
+from snapmetrics.sources import batch, ingest
 from snapmetrics.sources.store import ResultStore
 from snapmetrics.sources.tables import load_tables
 from tests.builders import T0, tables
@@ -21,7 +21,7 @@ def test_full_run_resumes_after_a_stop(spark, data_root, scratch):
     resumed = {r.report_name: r.row_count for r in pipeline.full_analysis_run(spark, path, f"{scratch}/a", run_id="r1").collect()}
     straight = {r.report_name: r.row_count for r in pipeline.full_analysis_run(spark, path, f"{scratch}/b", run_id="r1").collect()}
     assert resumed == straight
-    assert len(resumed) == 31
+    assert len(resumed) == 40
     store = ResultStore(spark, f"{scratch}/a")
     assert store.read("brand_ambassadors").count() == resumed["brand_ambassadors"]
 
@@ -95,6 +95,15 @@ def test_ingest_laws(spark, data_root, scratch):
     assert "created_at" in store.read("photos").columns
 
 
+def test_tag_names_that_differ_in_case_load_once(spark, scratch):
+    tags = [(1, "food", T0), (2, "Food", T0), (3, "beach", T0), (3, "beach", T0), (4, None, T0), (4, "beaches", None)]
+    report = {r.table_name: tuple(r)[1:] for r in ingest.ingest_tables(tables(spark, tags=tags), ResultStore(spark, scratch)).collect()}
+    assert report["tags"] == (6, 3, 3) and report["users"] == (0, 0, 0)
+    store = ResultStore(spark, scratch)
+    assert sorted(r.id for r in store.read("tags").collect()) == [1, 3, 4]
+    assert sorted((r.id, r.rule) for r in store.read("quarantine_tags").collect()) == [(2, "duplicate_name"), (3, "duplicate_key"), (4, "null:tag_name")]
+
+
 def test_published_views_are_replaced(spark, data_root, scratch):
     path = f"{data_root}/sf0.001"
     first = {r.view_name: r.row_count for r in pipeline.publish_engagement_views(spark, path, scratch).collect()}
@@ -114,7 +123,7 @@ def test_audit_summary_matches_its_finding_lists(spark, data_root, scratch):
     assert found[("orphan_rows", "likes")] == orphans
     keys = store.read("key_violations").where("table_name = 'tags'").agg(F.sum("duplicate_keys")).first()[0]
     assert found[("key_violations", "tags")] == keys
-    assert len(found) == 6 + 1 + 1 + 1 + 7 + 5 + 7
+    assert len(found) == 8 + 6 + 1 + 1 + 1 + 7 + 5 + 7
 
 
 def test_a_stopped_load_goes_on_when_started_again(spark, data_root):
