@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapmetrics.operators import content, facts
+from snapmetrics.operators import content, facts, interactions, media
 from snapmetrics.sources.tables import load_tables
 
 
@@ -82,3 +82,21 @@ def weekday_activity(spark: SparkSession, path: str) -> DataFrame:
     """Likes, comments and posts per day of the week, to pick posting days."""
     t = load_tables(spark, path)
     return content.weekday_activity(t.likes, t.comments, t.photos)
+
+
+def likes_around_shares(spark: SparkSession, path: str) -> DataFrame:
+    """Likes of every shared post in the day before and the day after each share."""
+    t = load_tables(spark, path)
+    return interactions.likes_around_shares(t.user_interactions, t.interaction_targets, t.likes)
+
+
+def content_type_engagement(spark: SparkSession, path: str) -> DataFrame:
+    """Posts and engagement per activity level and content type."""
+    t = load_tables(spark, path)
+    return media.content_type_engagement(t.users, t.photos, t.likes, t.comments, t.photo_media)
+
+
+def engagement_dashboard_cube(spark: SparkSession, path: str) -> DataFrame:
+    """Activity by month, content type and hour of day with all subtotals."""
+    t = load_tables(spark, path)
+    return media.engagement_cube(t.photos, t.likes, t.comments, t.photo_media)

@@ -13,10 +13,12 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from snapmetrics.operators import activity, content, engagement, graph, marketing, quality
+from snapmetrics.operators import activity, content, engagement, graph, interactions, marketing, quality
+from snapmetrics.schema import ALL_TABLES
 from snapmetrics.session import shared_folder
-from snapmetrics.sources import batch, ingest
+from snapmetrics.sources import batch, ingest, snapshot, text_files
 from snapmetrics.sources.store import ResultStore
 from snapmetrics.sources.tables import SocialTables, load_tables
 
@@ -92,6 +94,34 @@ def ingest_social_tables(spark: SparkSession, path: str, output_root: str | None
     return ingest.ingest_tables(load_tables(spark, path), store)
 
 
+def consistent_snapshot(spark: SparkSession, path: str, output_root: str | None = None) -> DataFrame:
+    """Store the seven tables without broken references; return the rows read, kept and removed of each."""
+    store = ResultStore(spark, _output_root(spark, "snapshot", output_root))
+    return snapshot.store_consistent(load_tables(spark, path), store)
+
+
+def load_text_exports(spark: SparkSession, folders: dict[str, str], output_root: str | None = None) -> DataFrame:
+    """Load all tables from the export folder of each file format, store them typed, and return their column profile.
+
+    ``folders`` maps ``csv`` and ``json`` to folders with one export per table. Stored tables are named ``<format>_<table>``.
+    """
+    store = ResultStore(spark, _output_root(spark, "text_exports", output_root))
+    exports = {fmt: load_tables(spark, folder, fmt) for fmt, folder in folders.items()}
+    store.write_all({f"{fmt}_{name}": tables.table(name) for fmt, tables in exports.items() for name in ALL_TABLES})
+    return text_files.profile_tables({(fmt, name): store.read(f"{fmt}_{name}") for fmt in exports for name in ALL_TABLES})
+
+
+def reconcile_interaction_log(spark: SparkSession, path: str, output_root: str | None = None) -> DataFrame:
+    """Compare the log with the stored likes and comments of every post; store the pairs found on one side only."""
+    store = ResultStore(spark, _output_root(spark, "reconciliation", output_root))
+    t = load_tables(spark, path)
+    store.write("compared", interactions.compared_interactions(t.user_interactions, t.interaction_targets, t.likes, t.comments))
+    compared = store.read("compared")
+    side = F.when(F.col("in_log"), "log").otherwise("table").alias("side")
+    store.write("one_sided", compared.where("not (in_log and in_table)").select("photo_id", "kind", "user_id", side))
+    return interactions.reconcile_interaction_log(compared)
+
+
 def rename_engagement_type(spark: SparkSession, path: str, output_root: str | None = None) -> DataFrame:
     """Relabel 'Like' (any letter case) as 'Heart' in the interaction log, into a new table."""
     store = ResultStore(spark, _output_root(spark, "interactions", output_root))

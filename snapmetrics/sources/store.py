@@ -85,7 +85,7 @@ class ResultStore:
         self._log.extend(records)
         return {r["name"]: r for r in records}
 
-    def _write_attempt(self, name: str, frame: DataFrame) -> tuple[str, str, int]:
+    def write_attempt(self, name: str, frame: DataFrame) -> tuple[str, str, int]:
         path = self.new_attempt_path(name)
         # The row count is observed while the rows are written, not by a second scan.
         written = Observation(f"rows_{uuid.uuid4().hex}")
@@ -94,11 +94,11 @@ class ResultStore:
 
     def write(self, name: str, frame: DataFrame, run: str = "") -> dict:
         """Write ``frame`` as the new version of ``name`` and commit it; returns the record."""
-        return self.commit_all([self._write_attempt(name, frame)], run)[name]
+        return self.commit_all([self.write_attempt(name, frame)], run)[name]
 
     def write_all(self, frames: dict[str, DataFrame], run: str = "") -> dict[str, dict]:
         """Write several results and commit them at once: all become visible or none."""
-        return self.commit_all([self._write_attempt(name, frame) for name, frame in frames.items()], run)
+        return self.commit_all([self.write_attempt(name, frame) for name, frame in frames.items()], run)
 
     def open_run(self) -> int:
         """Number of the run that is not finished yet; a run that was stopped keeps its number."""

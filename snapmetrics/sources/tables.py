@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from snapmetrics.schema import TABLES
+from snapmetrics.sources.text_files import FORMATS, read_text
 
 _EXTENSIONS = {"parquet": "parquet", "csv": "csv", "json": "json", "orc": "orc"}
 
@@ -23,11 +24,9 @@ def table_location(path: str, name: str, fmt: str = "parquet") -> str:
 
 def read_raw_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
     """One table exactly as stored, with its declared column types and stored names."""
-    table = TABLES[name]
-    reader = spark.read.schema(table.spark_schema(stored=True)).format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", "true")
-    return reader.load(table_location(path, name, fmt))
+    if fmt in FORMATS:
+        return read_text(spark, table_location(path, name, fmt), name, fmt)
+    return spark.read.schema(TABLES[name].spark_schema(stored=True)).format(fmt).load(table_location(path, name, fmt))
 
 
 def canonical(name: str, raw: DataFrame) -> DataFrame:
