@@ -3,8 +3,8 @@
 The segmentation of a text is drawn from all its segmentations into vocabulary pieces,
 each weighted by the product of its pieces' probabilities: a forward pass sums the
 weights up to every position, then pieces are drawn backwards from the end. Pieces never
-reach over a space, so the lattice falls apart into one small lattice per word. Words
-share the nodes of their common beginnings, each of which is built once.
+reach over a space, so the lattice falls apart into one small lattice per word. The lattices of
+all different words in a group of texts are built together and dropped with the group.
 """
 
 from __future__ import annotations
@@ -21,21 +21,22 @@ from pyspark.sql import functions as F
 from .text import mix64
 
 MARK = "▁"
-_KEPT_ARCS = 1_000_000
+#: Stands for a mark inside a word, which no piece may contain, as it would decode to a space.
+_INNER_MARK = 2**21 - 1
 #: Characters that are sampled together; a longer text is taken alone.
-_GROUP_CHARS = 1_000_000
+_GROUP_CHARS = 2_000_000
 
 
 class PieceSampler:
-    """Lattices of the words met so far: arcs in flat arrays, sorted by the node they enter."""
+    """Pieces of a model as an automaton: each state is a beginning of pieces, found by the state before it and a character."""
 
     def __init__(self, model: bytes, sharpness: float):
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        size = processor.get_piece_size()
-        self.bytes_of = [b""] * size
-        self.byte_ids = {}
+        self.size = processor.get_piece_size()
+        self.bytes_of = [b""] * self.size
+        self.byte_ids = np.zeros(256, np.int32)
         self.weight: dict[str, tuple[int, float]] = {}
-        for i in range(size):
+        for i in range(self.size):
             piece = processor.id_to_piece(i)
             if processor.is_byte(i):
                 self.byte_ids[int(piece[1:-1], 16)] = i
@@ -44,108 +45,127 @@ class PieceSampler:
                 # Scores of merge vocabularies are negative ranks; frequencies fall about as 1 / rank.
                 self.weight[piece] = i, -sharpness * math.log(2 - processor.get_score(i))
                 self.bytes_of[i] = piece.replace(MARK, " ").encode()
-        self.byte_weight = -sharpness * math.log(2 + size)
-        self.tails = {p[n:] for p in self.weight for n in range(len(p))}
-        self.reset()
-
-    def reset(self) -> None:
-        """Node 0 is the start of every word; each other node is a beginning shared by all words that have it.
-
-        A node is found by the node before it and its last character, so that a long word needs no copies of its beginnings.
+        self.byte_weight = -sharpness * math.log(2 + self.size)
+
+        steps: dict[int, int] = {}
+        ends: dict[int, tuple[int, float]] = {}
+        for piece, end in self.weight.items():
+            state = 0
+            for char in piece:
+                state = steps.setdefault(state << 21 | ord(char), len(steps) + 1)
+            ends[state] = end
+        self.steps = np.array(sorted(steps), np.int64)
+        self.after = np.array([steps[k] for k in self.steps.tolist()], np.int32)
+        self.piece_at = np.full(len(steps) + 1, -1, np.int32)
+        self.weight_at = np.zeros(len(steps) + 1)
+        for state, (piece_id, weight) in ends.items():
+            self.piece_at[state], self.weight_at[state] = piece_id, weight
+        self.alone = np.array(sorted(ord(p) for p in self.weight if len(p) == 1), np.int64)
+
+    def lattice(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Forward pass over all words at once, one more character of each at every step.
+
+        Node 0 is the start of all words; every character has a node behind it. Returns each word's last node, the first arc
+        into each node, and for all arcs, sorted by node, where they end in the running sum of chances, where they come from and
+        their piece. An arc's chance is the share of its piece in the weight of all ways to its node. A
+        character that is no piece is spelled in bytes: it has the number of its code point, counted from the last piece on.
         """
-        self.node_after: dict[int, int] = {}
-        self.last_node: dict[str, int] = {}
-        self.total = [0.0]
-        self.reach = np.empty(0)
-        self.before = self.piece = np.empty(0, np.int64)
-
-    def add(self, unseen: set[str]) -> None:
-        """Forward pass over each new beginning: the share of every piece that ends there in its total weight."""
-        reach: list[float] = []
-        before: list[int] = []
-        piece: list[int] = []
-        node_after, total, weight, tails = self.node_after, self.total, self.weight, self.tails
-        for word in unseen:
-            nodes = [0]
-            plain = MARK not in word[1:]
-            for j, char in enumerate(word, 1):
-                step = nodes[-1] << 21 | ord(char)
-                known = node_after.get(step)
-                if known is not None:
-                    nodes.append(known)
-                    continue
-                into = []
-                i = j - 1
-                while i >= 0 and (plain or i == 0 or word[i] != MARK) and (part := word[i:j]) in tails:
-                    if part in weight:
-                        which, w = weight[part]
-                        into.append((total[nodes[i]] + w, nodes[i], which))
-                    i -= 1
-                if char not in weight or not plain and j > 1 and char == MARK:
-                    at, spelled = nodes[-1], char.encode()
-                    sofar = total[at] + self.byte_weight * len(spelled)
-                    for b in spelled[:-1]:
-                        reach.append(len(total) + 1.0)
-                        before.append(at)
-                        piece.append(self.byte_ids[b])
-                        at = len(total)
-                        total.append(sofar)
-                    into.append((sofar, at, self.byte_ids[spelled[-1]]))
-                node = len(total)
-                top = max(into)[0]
-                summed = 0.0
-                for log, at, which in into:
-                    summed += math.exp(log - top)
-                    reach.append(summed)
-                    before.append(at)
-                    piece.append(which)
-                for k in range(len(reach) - len(into), len(reach) - 1):
-                    reach[k] = node + reach[k] / summed
-                reach[-1] = node + 1.0
-                total.append(top + math.log(summed))
-                node_after[step] = node
-                nodes.append(node)
-            self.last_node[word] = nodes[-1]
-        self.reach = np.concatenate([self.reach, reach])
-        self.before = np.concatenate([self.before, np.array(before, np.int64)])
-        self.piece = np.concatenate([self.piece, np.array(piece, np.int64)])
+        length = np.fromiter(map(len, words), np.int64, len(words))
+        order = np.argsort(-length, kind="stable")
+        chars = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+        start = (np.cumsum(length) - length)[order]
+        inner = chars == ord(MARK)
+        inner[start] = False
+        chars[inner] = _INNER_MARK
+        strange = ~np.isin(chars, self.alone)
+        spelled = self.byte_weight * (1 + (chars > 0x7F) + (chars > 0x7FF) + ((chars > 0xFFFF) & (chars != _INNER_MARK)))
+        total = np.zeros(len(chars) + 1)
+        reaching = len(words) - np.cumsum(np.bincount(length))
+        arcs = []
+        who, state, since = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+        for j in range(int(length.max())):
+            n = reaching[j]
+            at = start[:n] + j
+            last = at if j else np.zeros(n, np.int64)
+            open_ = who < n
+            who = np.concatenate([who[open_], np.arange(n)])
+            since = np.concatenate([since[open_], last])
+            key = np.concatenate([state[open_], np.zeros(n, np.int64)]) << 21 | chars[at][who]
+            found = np.minimum(np.searchsorted(self.steps, key), len(self.steps) - 1)
+            goes_on = self.steps[found] == key
+            who, since, state = who[goes_on], since[goes_on], self.after[found[goes_on]].astype(np.int64)
+            whole = self.piece_at[state] >= 0
+            odd = np.flatnonzero(strange[at])
+            word = np.concatenate([who[whole], odd])
+            before = np.concatenate([since[whole], last[odd]])
+            piece = np.concatenate([self.piece_at[state[whole]], self.size + chars[at[odd]]])
+            log = total[before] + np.concatenate([self.weight_at[state[whole]], spelled[at[odd]]])
+            top = np.full(n, -np.inf)
+            np.maximum.at(top, word, log)
+            share = np.exp(log - top[word])
+            summed = np.bincount(word, share, n)
+            total[at + 1] = top + np.log(summed)
+            arcs.append((at[word] + 1, share / summed[word], before, piece))
+        node, share, before, piece = (np.concatenate(column) for column in zip(*arcs, strict=True))
+        by_node = np.argsort(node, kind="stable")
+        last_node = np.empty(len(words), np.int64)
+        last_node[order] = start + length[order]
+        first_arc = np.concatenate([[0, 0], np.cumsum(np.bincount(node, minlength=len(chars) + 1)[1:])])
+        return last_node, first_arc, np.cumsum(share[by_node]), before[by_node], piece[by_node]
 
     def sample(self, texts: list[str], keys: list[int]) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts one after another, and where each text ends."""
         split = [(MARK + t.replace(" ", f" {MARK}")).split(" ") if t else [] for t in texts]
-        found = [w for ws in split for w in ws]
-        if len(self.reach) > _KEPT_ARCS:
-            self.reset()
-        if unseen := set(found).difference(self.last_node):
-            self.add(unseen)
+        number: dict[str, int] = {}
+        found = np.array([number.setdefault(w, len(number)) for ws in split for w in ws], np.int64)
         n_words = np.array([len(ws) for ws in split], np.int64)
+        if not len(found):
+            return np.empty(0, np.int32), np.zeros(len(texts), np.int64)
+        last_node, first_arc, reach, before, piece = self.lattice(list(number))
         first = np.repeat(np.cumsum(n_words) - n_words, n_words)
         place = np.arange(len(found)) - first
         state = mix64(np.repeat(np.array(keys, np.int64).astype(np.uint64), n_words) + mix64(place + 1))
-        at = np.fromiter(map(self.last_node.__getitem__, found), np.int64, len(found))
+        at = last_node[found]
         alive, drawn = np.arange(len(found)), []
         step = 0
         while len(alive):
             step += 1
             chance = (mix64(state[alive] + np.uint64(step)) >> np.uint64(11)) * 2.0**-53
-            arc = np.searchsorted(self.reach, at[alive] + chance, side="right")
-            drawn.append((alive, self.piece[arc]))
-            at[alive] = before = self.before[arc]
-            alive = alive[before > 0]
+            # The chances into each node sum to 1; rounding must not lead to an arc of another node.
+            low, high = first_arc[at], first_arc[at + 1] - 1
+            arc = np.clip(np.searchsorted(reach, at - 1 + chance, side="right"), low, high)
+            drawn.append((alive, piece[arc]))
+            at = before[arc]
+            alive, at = alive[at > 0], at[at > 0]
         length = np.zeros(len(found), np.int64)
         for who, _ in drawn:
             length[who] += 1
         last = np.cumsum(length)
-        ids = np.empty(last[-1] if len(last) else 0, np.int32)
+        ids = np.empty(last[-1], np.int32)
         for back, (who, which) in enumerate(drawn, 1):
             ids[last[who] - back] = which
-        return ids, np.concatenate([[0], last])[np.cumsum(n_words)]
+        return self.spell(ids, np.concatenate([[0], last])[np.cumsum(n_words)])
+
+    def spell(self, ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Replace characters that are no piece by the pieces of their bytes."""
+        odd = np.flatnonzero(ids >= self.size)
+        if not len(odd):
+            return ids, ends
+        chars = [MARK if c == _INNER_MARK else chr(c) for c in (ids[odd] - self.size).tolist()]
+        spelled = [c.encode() for c in chars]
+        size = np.ones(len(ids), np.int64)
+        size[odd] = [len(s) for s in spelled]
+        stop = np.concatenate([[0], np.cumsum(size)])
+        out = np.repeat(ids, size)
+        into = np.repeat(stop[odd], size[odd]) + np.concatenate([np.arange(len(s)) for s in spelled])
+        out[into] = self.byte_ids[np.frombuffer(b"".join(spelled), np.uint8)]
+        return out, stop[ends]
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.bytes_of.__getitem__, ids))[1:].decode()
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def sampler(model: bytes, sharpness: float) -> PieceSampler:
     return PieceSampler(model, sharpness)
 
