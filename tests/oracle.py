@@ -7,7 +7,7 @@ from collections import Counter
 
 import duckdb
 
-TABLE_NAMES = ("users", "photos", "likes", "comments", "follows", "tags", "photo_tags", "user_interactions")
+TABLE_NAMES = ("users", "photos", "likes", "comments", "follows", "tags", "photo_tags", "user_interactions", "photo_media", "interaction_targets")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
