@@ -24,7 +24,7 @@ MARK = "▁"
 #: Stands for a mark inside a word, which no piece may contain, as it would decode to a space.
 _INNER_MARK = 2**21 - 1
 #: Characters that are sampled together; a longer text is taken alone.
-_GROUP_CHARS = 2_000_000
+_GROUP_CHARS = 500_000
 
 
 class PieceSampler:

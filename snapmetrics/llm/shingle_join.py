@@ -2,7 +2,7 @@
 
 Every set's shingles are put in one random order, the same for all sets. Sets that are
 similar enough share part of what comes first: rare shingles are indexed one by one there,
-frequent ones as combinations of neighbours, which far fewer unrelated sets share.
+frequent ones together with their successor, which far fewer unrelated sets share.
 """
 
 from __future__ import annotations
@@ -19,11 +19,11 @@ from .components import connected_components
 from .stored import only_marked, stored
 from .text import mix64, shingles, words
 
-#: Frequent shingles that are indexed together.
+#: Shingles in a key of a frequent one.
 COMBINED = 2
-#: A shingle is frequent in more than one of so many sets, and in more than FEW.
-ONE_IN = 2000
+#: A shingle is frequent if more than FEW sets have it, or another one with the same remainder, among their first.
 FEW = 20
+BUCKETS = 2**23
 SKETCH = 1024
 #: Sets of at least LONG shingles differ in too many for that sketch and have a finer one besides.
 LONG = 1000
@@ -61,30 +61,51 @@ def describe(text: Column, size: int, percent: int) -> Column:
     return sets(text)
 
 
-def index_keys(first: Column, size: Column, frequent: np.ndarray, percent: int) -> Column:
+def frequent_buckets(first: DataFrame) -> bytes:
+    """One bit for each of ``BUCKETS`` remainders of the shingles in ``first``: whether more than ``FEW`` sets have one there.
+
+    The bits take the same room for every corpus. In a very large one most shingles count as frequent, which
+    costs longer keys and no links.
+    """
+    spot = F.pmod("shingle", F.lit(BUCKETS)) + 1
+    often = first.select(F.explode("first").alias("shingle")).groupBy(spot.alias("spot")).agg(F.count("*").alias("n")).where(F.col("n") > FEW)
+    maps = often.groupBy(F.bitmap_bucket_number("spot").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("spot")).alias("bits")).collect()
+    found = np.zeros(BUCKETS // 8, np.uint8)
+    for row in maps:
+        bits = np.frombuffer(row["bits"], np.uint8)
+        found[(row["part"] - 1) * len(bits) :][: len(bits)] = bits
+    return found.tobytes()
+
+
+def index_keys(first: Column, size: Column, frequent: bytes, percent: int) -> Column:
     """Keys of which two similar sets share at least one.
 
-    A shingle that only one of two sets has spoils one key if it is rare, and two
-    combinations of neighbours if it is frequent. The keys go on until more shingles
-    would be needed to spoil them all than two similar sets can differ in.
+    A rare shingle is a key by itself, a frequent one together with the next shingle of the set. Texts that only
+    share a passage mostly go on differently after each of its shingles, so they rarely share such a key.
+    A shingle that only one of two sets has spoils one key, and one more if it follows a frequent shingle. The
+    keys go on until two similar sets cannot differ in enough shingles to spoil them all. Below 75 hundredths,
+    small sets would run out of keys, so each shingle is one by itself.
     """
 
     @F.arrow_udf("array<long>")
     def keys(lists: pa.Array, sizes: pa.Array) -> pa.Array:
         out = []
         flat = lists.flatten().to_numpy().view(np.uint64)
-        near = np.searchsorted(frequent, flat)
-        known = frequent[np.minimum(near, len(frequent) - 1)] == flat if len(frequent) else np.zeros(len(flat), bool)
+        bucket = np.mod(flat.view(np.int64), BUCKETS)
+        bits = np.frombuffer(frequent, np.uint8)
+        known = (bits[bucket >> 3] >> (bucket & 7).astype(np.uint8)) & 1 > 0 if percent >= 75 else np.zeros(len(flat), bool)
+        joined = mix64(flat + mix64(np.append(flat[1:], np.uint64(0))))
         stop = 0
         for length, n in zip(pa.compute.list_value_length(lists).to_pylist(), sizes.to_pylist(), strict=True):
             start, stop = stop, stop + length
-            order, often = flat[start:stop], known[start:stop]
-            spoiled = np.cumsum(~often) + -(-np.maximum(np.cumsum(often) - COMBINED + 1, 0) // COMBINED)
-            enough = np.searchsorted(spoiled, most_different(n, percent) + 1) + 1
-            order, often = order[:enough], often[:enough]
-            many = order[often]
-            joined = mix64(many[:-1] + mix64(many[1:])) if len(many) > 1 else many[:0]
-            out.append(np.concatenate([order[~often], joined]).view(np.int64))
+            own, often = flat[start:stop], known[start:stop]
+            together = joined[start:stop]
+            if length == n and n:
+                together = np.append(together[:-1], mix64(own[-1:]))
+            most = most_different(n, percent)
+            spoiled = most + np.minimum(most, np.cumsum(often))
+            enough = int(np.argmax(np.arange(1, length + 1) > spoiled)) + 1 if length else 0
+            out.append(np.where(often[:enough], together[:enough], own[:enough]).view(np.int64))
         return pa.array(out, pa.list_(pa.int64()))
 
     return keys(first, size)
@@ -138,9 +159,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, key
     sets = rows.where("n > 0").groupBy("set_id").agg(least, *(F.any_value(c).alias(c) for c in ("n", "sketch", "fine")))
     sets = stored(sets.select("set_id", F.col("least.doc_id").alias("least_id"), "least.body", "n", "sketch", "fine"), "distinct-sets")
     large = rows.where(F.lit(100 - percent) * F.col("n") >= percent)
-    often = max(FEW, rows.count() // ONE_IN)
-    counted = large.select(F.explode("first").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") > often)
-    frequent = np.sort(np.array([r[0] for r in counted.select("shingle").collect()], np.int64).view(np.uint64))
+    frequent = frequent_buckets(large)
 
     keys = large.select("set_id", F.explode(index_keys(F.col("first"), F.col("n"), frequent, percent)).alias("entry")).repartition("entry")
     entries = keys.groupBy("entry").agg(F.min("set_id").alias("a"), F.max("set_id").alias("last")).where("a != last")
