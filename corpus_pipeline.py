@@ -1,4 +1,9 @@
-"""Prepare a document table for training a language model: filter, remove copies and benchmark text, encode."""
+"""Prepare a document table for training a language model: filter, remove copies and benchmark text, encode.
+
+Every stage decides about rows by id and text together: rows may share an id or have none, and rows that are equal in
+both are one document and stay or go together. NULL and empty texts have no near copies and no
+benchmark text; they stay as far as the quality model lets them. Empty tables stay empty. All columns are kept.
+"""
 
 from __future__ import annotations
 
@@ -25,22 +30,33 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group at Jaccard similarity 0.8 on five-word shingles."""
-    groups = shingle_join.near_duplicate_groups(docs, size=5, percent=80)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each group at Jaccard similarity 0.8 on five-word shingles.
+
+    Of texts with one id the smallest hash counts as first, and rows without an id come last.
+    """
+    place = F.struct(F.isnull("doc_id").alias("keyless"), "doc_id", F.xxhash64("text").alias("body"))
+    rows = docs.select(place.alias("doc_id"), "text")
+    groups = shingle_join.near_duplicate_groups(rows, size=5, percent=80)
+    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias("copy")).distinct()
+    return docs.join(copies, place == copies["copy"], "left_anti")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without any ten-word window of the folder's benchmark items."""
-    found = phrase_index.contamination(docs, table(spark, folder, "benchmark")).where("n_hit > 0").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    row = F.xxhash64("doc_id", "text")
+    found = phrase_index.contamination(docs.select(row.alias("doc_id"), "text"), table(spark, folder, "benchmark"))
+    found = found.where("n_hit > 0").select(F.col("doc_id").alias("leak"))
+    return docs.join(found, row == found["leak"], "left_anti")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with the ids of a sampled segmentation, and whether they decode to the text."""
+    """Documents with the ids of a sampled segmentation, and whether they decode to the text.
+
+    Columns named ``piece_ids`` and ``lossless`` are replaced.
+    """
     pieces = sampled_pieces.sample_pieces(F.col("text"), F.col("doc_id"), piece_model())
-    return docs.withColumn("p", pieces).select(*docs.columns, "p.piece_ids", "p.lossless")
+    rows = docs.drop("piece_ids", "lossless").select(F.struct("*").alias("row"), pieces.alias("pieces"))
+    return rows.select("row.*", "pieces.*")
 
 
 STAGES = [
