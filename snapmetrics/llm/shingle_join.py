@@ -170,7 +170,8 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, key
     links = stored(_links(stars, sets, docs, key, text, size, percent), "links")
     groups = connected_components(links)
 
-    placed = postings.select("entry", F.col("b").alias("node")).join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    # All pairs with the smallest set of an entry are compared already; most entries have no others.
+    placed = postings.where("a != b").select("entry", F.col("b").alias("node")).join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     open_entries = placed.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("entry")
     # Similar sizes differ by one step at most, so they share one of two overlapping bands of two steps.
     steps = F.log("n") / np.log(100 / percent)
