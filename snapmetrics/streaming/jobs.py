@@ -19,20 +19,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from snapmetrics.operators import engagement
 from snapmetrics.sources.store import ResultStore
-from snapmetrics.streaming.sinks import UpsertLog
 from snapmetrics.streaming.sources import read_stream
 
 
-def _schema(ddl: str) -> T.StructType:
-    """The struct type of a DDL column list such as ``"photo_id long, total_likes long"``."""
-    return T.StructType.fromDDL(ddl)
-
-
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 class StreamRun:
-    """Sources, sinks and checkpoints of one streaming job below ``root``."""
+    """Sources, checkpoints and stored files of one streaming job below ``root``."""
 
     def __init__(
         self, spark: SparkSession, source_path: str, root: str, max_files_per_trigger: int | None = None, fmt: str = "parquet"
@@ -63,21 +57,30 @@ class StreamRun:
             .start(self.sink(name))
         )
 
-    def to_upserts(self, frame: DataFrame, name: str, schema: str) -> tuple[StreamingQuery, UpsertLog]:
-        """Send every changed row of an aggregating stream to an upsert log.
-
-        All columns of ``schema`` but the last are the key.
-        """
-        columns = _schema(schema)
-        log = UpsertLog(self.spark, self.sink(name), columns, columns.names[:-1])
-        query = (
+    def maintain(self, frame: DataFrame, name: str) -> StreamingQuery:
+        """Keep an aggregating stream up to date; its rows live in the query's state only."""
+        return (
             frame.writeStream.outputMode("update")
-            .foreachBatch(log.write_batch)
+            .format("noop")
             .option("checkpointLocation", self._checkpoint(name))
             .trigger(availableNow=True)
             .start()
         )
-        return query, log
+
+    def maintained(self, name: str, schema: str) -> DataFrame:
+        """Rows that :meth:`maintain` has kept, as of the last finished micro-batch; none before the first.
+
+        ``schema`` names the grouping columns and then the aggregates, in their order.
+        """
+        columns = T.StructType.fromDDL(schema)
+        folder = self._checkpoint(name)
+        operators = self.spark.read.format("state-metadata").load(folder).where("operatorName = 'stateStoreSave'")
+        kept = operators.select("operatorId").first()
+        if kept is None:
+            return self.spark.createDataFrame([], columns)
+        state = self.spark.read.format("statestore").option("operatorId", kept["operatorId"]).load(folder)
+        rows = state.select("key.*", "value.*").toDF(*columns.names)
+        return rows.select(*[F.col(c.name).cast(c.dataType) for c in columns])
 
     def read_files(self, name: str, schema: str) -> DataFrame:
         try:
@@ -95,45 +98,47 @@ def _like_pairs(stream: DataFrame) -> DataFrame:
     return stream.where(F.col("user_id").isNotNull() & F.col("photo_id").isNotNull())
 
 
-def _likes(run: StreamRun) -> tuple[StreamingQuery, UpsertLog]:
+OWNERS = "photo_id long, owner_id long"
+LIKES = "user_id long, photo_id long, created_at timestamp_ntz"
+
+
+def _likes(run: StreamRun) -> StreamingQuery:
     """Earliest known time of every like; a replay or late row may move it to an earlier one."""
-    earliest = _like_pairs(run.stream("likes")).groupBy("user_id", "photo_id").agg(F.min("created_at").alias("created_at"))
-    return run.to_upserts(earliest, "likes", "user_id long, photo_id long, created_at timestamp_ntz")
+    earliest = _like_pairs(run.stream("likes")).groupBy("user_id", "photo_id").agg(F.min("created_at"))
+    return run.maintain(earliest, "likes")
+
+
+def _owners(run: StreamRun) -> StreamingQuery:
+    """The owner of every post, as a file sink."""
+    return run.to_files(run.stream("photos").select(F.col("id").alias("photo_id"), F.col("user_id").alias("owner_id")), "photo_owners")
+
+
+def _likers(run: StreamRun) -> StreamingQuery:
+    """Distinct likers per post."""
+    counts = _like_pairs(run.stream("likes")).dropDuplicates(["user_id", "photo_id"]).groupBy("photo_id").count()
+    return run.maintain(counts, "post_like_counts")
 
 
 def like_dedup(run: StreamRun) -> DataFrame:
-    """One row per like, timed by its earliest non-null time, stored as a sink table."""
-    query, log = _likes(run)
-    await_all([query])
+    """One row per like, timed by its earliest non-null time, stored as a table."""
+    await_all([_likes(run)])
     store = ResultStore(run.spark, run.sink("likes_deduplicated"))
-    store.write("likes", log.current())
+    store.write("likes", run.maintained("likes", LIKES))
     return store.read("likes")
 
 
 def post_like_counts(run: StreamRun) -> DataFrame:
     """Distinct likers per post, maintained as the like stream arrives."""
-    counts = (
-        _like_pairs(run.stream("likes"))
-        .dropDuplicates(["user_id", "photo_id"])
-        .groupBy("photo_id")
-        .agg(F.count(F.lit(1)).alias("total_likes"))
-    )
-    query, log = run.to_upserts(counts, "post_like_counts", "photo_id long, total_likes long")
-    await_all([query])
-    return log.current()
+    await_all([_likers(run)])
+    return run.maintained("post_like_counts", "photo_id long, total_likes long")
 
 
 def follower_counts(run: StreamRun) -> DataFrame:
     """Distinct followers per followed account, maintained from the follow stream."""
     edges = run.stream("follows").where(F.col("follower_id").isNotNull() & F.col("followee_id").isNotNull())
-    counts = (
-        edges.dropDuplicates(["follower_id", "followee_id"])
-        .groupBy(F.col("followee_id").alias("user_id"))
-        .agg(F.count(F.lit(1)).alias("followers_count"))
-    )
-    query, log = run.to_upserts(counts, "follower_counts", "user_id long, followers_count long")
-    await_all([query])
-    return log.current()
+    counts = edges.dropDuplicates(["follower_id", "followee_id"]).groupBy("followee_id").count()
+    await_all([run.maintain(counts, "follower_counts")])
+    return run.maintained("follower_counts", "user_id long, followers_count long")
 
 
 def _hour(column: str = "created_at"):
@@ -145,21 +150,13 @@ def hourly_activity(run: StreamRun) -> DataFrame:
 
     Likes are counted from the maintained likes, as a replay can move one to another hour.
     """
-    schema = "posting_hour long, n long"
     timed = F.col("created_at").isNotNull()
-    comment_hours = run.stream("comments").where(timed).groupBy(_hour()).agg(F.count(F.lit(1)).alias("n"))
-    post_hours = run.stream("photos").where(timed).groupBy(_hour()).agg(F.count(F.lit(1)).alias("n"))
-    started = [_likes(run), run.to_upserts(comment_hours, "comment_hours", schema), run.to_upserts(post_hours, "post_hours", schema)]
-    await_all([q for q, _ in started])
-    likes, comments, posts = (log.current() for _, log in started)
-    likes = likes.where(timed).groupBy(_hour()).agg(F.count(F.lit(1)).alias("n"))
-    return (
-        likes.select("posting_hour", F.col("n").alias("total_likes"))
-        .join(comments.select("posting_hour", F.col("n").alias("total_comments")), "posting_hour")
-        .join(posts.select("posting_hour", F.col("n").alias("total_post")), "posting_hour")
-        .where((F.col("total_likes") > 0) & (F.col("total_comments") > 0) & (F.col("total_post") > 0))
-        .orderBy("posting_hour")
-    )
+    hours = {name: run.stream(name).where(timed).groupBy(_hour()).count() for name in ("comments", "photos")}
+    await_all([_likes(run), *(run.maintain(counts, f"{name}_hours") for name, counts in hours.items())])
+    likes = run.maintained("likes", LIKES).where(timed).groupBy(_hour()).agg(F.count(F.lit(1)).alias("total_likes"))
+    comments = run.maintained("comments_hours", "posting_hour long, total_comments long")
+    posts = run.maintained("photos_hours", "posting_hour long, total_post long")
+    return likes.join(comments, "posting_hour").join(posts, "posting_hour").orderBy("posting_hour")
 
 
 def user_activity_summary(run: StreamRun, users: DataFrame) -> DataFrame:
@@ -168,23 +165,12 @@ def user_activity_summary(run: StreamRun, users: DataFrame) -> DataFrame:
     Counts are maintained per post; owners come from the photo sink when the result is
     read, so a like that arrives before its post is credited once the post lands.
     """
-    owners_query = run.to_files(
-        run.stream("photos").select(F.col("id").alias("photo_id"), F.col("user_id").alias("owner_id")), "photo_owners"
-    )
-    likes = (
-        _like_pairs(run.stream("likes"))
-        .dropDuplicates(["user_id", "photo_id"])
-        .groupBy("photo_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    comments = run.stream("comments").where(F.col("photo_id").isNotNull()).groupBy("photo_id").agg(F.count(F.lit(1)).alias("n"))
-    like_query, like_log = run.to_upserts(likes, "post_like_counts", "photo_id long, n long")
-    comment_query, comment_log = run.to_upserts(comments, "post_comment_counts", "photo_id long, n long")
-    await_all([owners_query, like_query, comment_query])
-    owners = run.read_files("photo_owners", "photo_id long, owner_id long")
+    comments = run.stream("comments").where(F.col("photo_id").isNotNull()).groupBy("photo_id").count()
+    await_all([_owners(run), _likers(run), run.maintain(comments, "post_comment_counts")])
     per_owner = (
-        owners.join(like_log.current().withColumnRenamed("n", "_likes"), "photo_id", "left")
-        .join(comment_log.current().withColumnRenamed("n", "_comments"), "photo_id", "left")
+        run.read_files("photo_owners", OWNERS)
+        .join(run.maintained("post_like_counts", "photo_id long, _likes long"), "photo_id", "left")
+        .join(run.maintained("post_comment_counts", "photo_id long, _comments long"), "photo_id", "left")
         .groupBy(F.col("owner_id").alias("user_id"))
         .agg(
             F.count(F.lit(1)).alias("count_post"),
@@ -205,22 +191,13 @@ def monthly_engagement(run: StreamRun, users: DataFrame) -> DataFrame:
     replay can move one to an earlier month, and so are zero-fill and ranks.
     """
     month = engagement.month_of_year(F.col("created_at")).alias("period")
-    photos = run.stream("photos")
-    comments = run.stream("comments")
-    one = F.count(F.lit(1)).alias("n")
-    owners_query = run.to_files(photos.select(F.col("id").alias("photo_id"), F.col("user_id").alias("owner_id")), "photo_owners")
-    by_user, by_post = "user_id long, period long, n long", "photo_id long, period long, n long"
-    started = {
-        "total_posts": run.to_upserts(photos.groupBy("user_id", month).agg(one), "posts", by_user),
-        "comments_given": run.to_upserts(comments.groupBy("user_id", month).agg(one), "comments_given", by_user),
-        "comments_got": run.to_upserts(comments.groupBy("photo_id", month).agg(one), "comments_got", by_post),
-    }
-    like_query, like_log = _likes(run)
-    await_all([owners_query, like_query] + [q for q, _ in started.values()])
-    counted = {column: log.current() for column, (_, log) in started.items()}
+    counts = {"total_posts": ("photos", "user_id"), "comments_given": ("comments", "user_id"), "comments_got": ("comments", "photo_id")}
+    started = [run.maintain(run.stream(table).groupBy(who, month).count(), column) for column, (table, who) in counts.items()]
+    await_all([_owners(run), _likes(run), *started])
+    counted = {column: run.maintained(column, f"{who} long, period long, n long") for column, (_, who) in counts.items()}
     for column, who in (("likes_given", "user_id"), ("likes_got", "photo_id")):
-        counted[column] = like_log.current().groupBy(who, month).agg(one)
-    owners = run.read_files("photo_owners", "photo_id long, owner_id long")
+        counted[column] = run.maintained("likes", LIKES).groupBy(who, month).agg(F.count(F.lit(1)).alias("n"))
+    owners = run.read_files("photo_owners", OWNERS)
     parts = []
     for column, current in counted.items():
         if column.endswith("_got"):

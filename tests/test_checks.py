@@ -7,7 +7,6 @@ from snapmetrics.operators import activity, content, engagement, graph, marketin
 from snapmetrics.session import shared_folder
 from snapmetrics.sources import batch
 from snapmetrics.sources.store import ResultStore
-from snapmetrics.streaming import sinks
 from tests.builders import T0, tables
 
 
@@ -95,17 +94,6 @@ def test_chunk_ranges_reach_the_file_scan(spark, scratch, capfd):
     assert "GreaterThanOrEqual(id,100)" in printed and "LessThan(id,200)" in printed
 
 
-def test_compacted_log_opens_few_files_and_keeps_the_latest_values(spark, scratch, monkeypatch):
-    monkeypatch.setattr(sinks, "COMPACT_AFTER", 3)
-    frame = spark.createDataFrame([(0, 0)], "k long, v long")
-    log = sinks.UpsertLog(spark, scratch, frame.schema, ["k"])
-    for i in range(8):
-        log.write_batch(spark.createDataFrame([(i % 2, i), (10 + i, i)], frame.schema), i)
-        assert len(log.paths()) <= 3
-    log.write_batch(spark.createDataFrame([(1, 7), (17, 7)], frame.schema), 7)
-    assert rows(log.current()) == sorted([(0, 6), (1, 7), *((10 + i, i) for i in range(8))], key=str)
-
-
 def test_later_commits_win_whatever_the_clock_says(spark, scratch):
     ResultStore(spark, scratch).write("x", spark.range(1))
     ResultStore(spark, scratch).write("x", spark.range(2))

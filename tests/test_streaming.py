@@ -70,3 +70,9 @@ def test_monthly_engagement(spark, waves, data_root, scratch):
     t = load_tables(spark, f"{data_root}/odd")
     monthly = _two_waves(spark, waves, f"{scratch}/monthly", jobs.monthly_engagement, t.users)
     assert same_rows(monthly, engagement.monthly_engagement(t.users, t.photos, t.likes, t.comments))
+
+
+def test_no_rows_before_the_first_file(spark, scratch):
+    os.makedirs(f"{scratch}/empty/likes.parquet")
+    counts = jobs.post_like_counts(jobs.StreamRun(spark, f"{scratch}/empty", f"{scratch}/empty-job"))
+    assert counts.columns == ["photo_id", "total_likes"] and counts.count() == 0
