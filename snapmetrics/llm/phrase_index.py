@@ -6,11 +6,15 @@ so no term's list ever comes together in one place, however frequent the term is
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,79 +25,91 @@ from .text import alnum_words
 _BLOCK_WORDS = 1_000_000
 
 
+def term_ids(found: Iterable[bytes]) -> np.ndarray:
+    """64-bit hashes that stand for words in the index and in searches."""
+    return np.fromiter(map(xxhash.xxh64_intdigest, found), np.uint64).view(np.int64)
+
+
 @dataclass(frozen=True)
 class Phrases:
-    """Windows of ``size`` words of the searched items, as positions in ``terms``."""
+    """Windows of ``size`` words of the searched items: number of the item and ids of the words."""
 
-    items: list
-    terms: dict[bytes, int]
+    keys: pa.Array
     windows: list[tuple[int, tuple[int, ...]]]
 
     @classmethod
-    def of(cls, items: list[tuple[object, str | None]], size: int) -> Phrases:
+    def of(cls, keys: pa.Array, texts: Iterable[str | None], size: int) -> Phrases:
         """A text with fewer words is one window; a text without words has none."""
-        terms: dict[bytes, int] = {}
         windows: dict[tuple[int, tuple[int, ...]], None] = {}
-        for number, (_, text) in enumerate(items):
-            found = [terms.setdefault(w, len(terms)) for w in alnum_words(text)]
+        for number, text in enumerate(texts):
+            found = term_ids(alnum_words(text)).tolist()
             for start in range(max(1, len(found) - size + 1) if found else 0):
                 windows[number, tuple(found[start : start + size])] = None
-        return cls([key for key, _ in items], terms, list(windows))
+        return cls(keys, list(windows))
+
+    @property
+    def terms(self) -> np.ndarray:
+        return np.unique(np.array([t for _, window in self.windows for t in window], np.int64))
 
 
-def build_index(docs: DataFrame, terms: dict[bytes, int], key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Postings of ``terms`` in every whole text, one row per block of documents.
+def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Postings of every word of every whole text, one row per block of documents.
 
     ``doc_keys`` and ``n_words`` describe the documents, ``begins`` where each starts in
-    the block's word positions; ``term`` lists the terms found, ``until`` where the list
+    the block's word positions; ``term`` lists the words' ids, ``until`` where the list
     of each ends in ``places``. NULL and empty texts are documents without words. One
-    position is left free between documents, so no phrase reaches over it.
+    position is left free between documents, so no phrase reaches over it. The index knows
+    nothing of later searches, so one serves them all.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     key_type = rows.schema["key"].dataType.simpleString()
-    schema = f"doc_keys array<{key_type}>, n_words array<int>, begins array<long>, term array<int>, until array<long>, places array<int>"
+    schema = f"doc_keys array<{key_type}>, n_words array<int>, begins array<long>, term array<long>, until array<int>, places array<int>"
 
-    def block(keys: list[pa.Array], ids: list[np.ndarray]) -> dict[str, list]:
+    def block(keys: list, ids: list[np.ndarray], words: Iterable[bytes]) -> dict[str, list]:
         n_words = np.array([len(x) for x in ids], np.int64)
         begins = np.cumsum(n_words + 1) - n_words - 1
-        flat = np.concatenate(ids)
+        flat, term = np.concatenate(ids), term_ids(words)
         places = np.arange(len(flat)) + np.repeat(np.arange(len(ids)), n_words)
-        known = flat >= 0
-        flat, places = flat[known], places[known]
-        order = np.argsort(flat.astype(np.uint16) if len(terms) < 2**16 else flat, kind="stable")
-        term, first = np.unique(flat[order], return_index=True)
-        return {"doc_keys": [keys], "n_words": [n_words], "begins": [begins], "term": [term], "until": [np.append(first, len(flat))[1:] if len(term) else first], "places": [places[order]]}
+        order = np.argsort(flat.astype(np.uint16) if len(term) < 2**16 else flat, kind="stable")
+        return {"doc_keys": [keys], "n_words": [n_words], "begins": [begins], "term": [term], "until": [np.cumsum(np.bincount(flat, minlength=len(term)))], "places": [places[order]]}
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, ids, total = [], [], 0
+        keys, ids, total, numbers = [], [], 0, defaultdict(count().__next__)
         to_schema = None
         for batch in batches:
             to_schema = to_schema or pa.schema(
-                [("doc_keys", pa.list_(batch.schema.field("key").type)), ("n_words", pa.list_(pa.int32())), ("begins", pa.list_(pa.int64())), ("term", pa.list_(pa.int32())), ("until", pa.list_(pa.int64())), ("places", pa.list_(pa.int32()))]
+                [("doc_keys", pa.list_(batch.schema.field("key").type)), ("n_words", pa.list_(pa.int32())), ("begins", pa.list_(pa.int64())), ("term", pa.list_(pa.int64())), ("until", pa.list_(pa.int32())), ("places", pa.list_(pa.int32()))]
             )
             for k, t in zip(batch["key"].to_pylist(), batch["text"], strict=True):
                 found = alnum_words(t.as_py())
                 keys.append(k)
-                ids.append(np.fromiter((terms.get(w, -1) for w in found), np.int32, len(found)))
+                ids.append(np.fromiter(map(numbers.__getitem__, found), np.int32, len(found)))
                 total += len(found) + 1
                 if total >= _BLOCK_WORDS:
-                    yield pa.RecordBatch.from_pydict(block(keys, ids), to_schema)
-                    keys, ids, total = [], [], 0
+                    yield pa.RecordBatch.from_pydict(block(keys, ids, numbers), to_schema)
+                    keys, ids, total, numbers = [], [], 0, defaultdict(count().__next__)
         if keys:
-            yield pa.RecordBatch.from_pydict(block(keys, ids), to_schema)
+            yield pa.RecordBatch.from_pydict(block(keys, ids, numbers), to_schema)
 
     return rows.mapInArrow(post, schema)
 
 
-def term_counts(index: DataFrame) -> dict[int, int]:
-    """Occurrences of every indexed term in the whole corpus; at most one entry per searched term."""
-    lengths = F.transform("until", lambda end, i: end - F.when(i > 0, F.get("until", i - 1)).otherwise(0))
-    each = index.select(F.explode(F.arrays_zip(F.col("term").alias("t"), lengths.alias("n"))).alias("x"))
-    return {row.t: row.n for row in each.groupBy(F.col("x.t").alias("t")).agg(F.sum("x.n").alias("n")).collect()}
+def term_counts(index: DataFrame, terms: np.ndarray) -> dict[int, int]:
+    """Occurrences of each of ``terms`` in the whole corpus."""
+
+    def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for term, until in zip(batch["term"], batch["until"], strict=True):
+                ids, n = term.values.to_numpy(), np.diff(until.values.to_numpy(), prepend=0)
+                wanted = np.isin(ids, terms)
+                yield pa.RecordBatch.from_arrays([pa.array(ids[wanted]), pa.array(n[wanted].astype(np.int64))], ["term", "n"])
+
+    found = index.select("term", "until").mapInArrow(lengths, "term long, n long")
+    return {row.term: row.n for row in found.groupBy("term").agg(F.sum("n").alias("n")).collect()}
 
 
-def search(index: DataFrame, phrases: Phrases, counts: dict[int, int], reach: int = 20, near_terms: int = 4) -> DataFrame:
-    """Where the phrases stand: ``doc_key``, ``item`` (its number), ``kind``, ``start`` and ``stop`` in words.
+def search(index: DataFrame, phrases: Phrases, item_type: str, reach: int = 20, near_terms: int = 4) -> DataFrame:
+    """Where the phrases stand: ``doc_key``, ``item_key``, ``kind``, ``start`` and ``stop`` in words.
 
     ``exact``: runs of words covered by whole windows of the item; the lists of a window's
     terms are shifted by their offset in the window and intersected, the rarest first.
@@ -102,6 +118,8 @@ def search(index: DataFrame, phrases: Phrases, counts: dict[int, int], reach: in
     with fewer distinct terms has no such matches.
     """
     key_type = index.schema["doc_keys"].dataType.elementType.simpleString()
+    wanted = phrases.terms
+    counts = term_counts(index, wanted)
     plans = []
     for item, window in phrases.windows:
         order = sorted(range(len(window)), key=lambda i: (counts.get(window[i], 0), i))
@@ -159,42 +177,39 @@ def search(index: DataFrame, phrases: Phrases, counts: dict[int, int], reach: in
             for row in range(len(batch)):
                 values = {name: batch[name][row].values for name in batch.schema.names}
                 begins = values["begins"].to_numpy()
-                lists = np.split(values["places"].to_numpy(), values["until"].to_numpy()[:-1])
-                for item, kind, start, stop in find(dict(zip(values["term"].to_pylist(), lists, strict=False)), begins, values["n_words"].to_numpy()):
+                term, until, places = (values[name].to_numpy() for name in ("term", "until", "places"))
+                postings = {int(term[i]): places[until[i - 1] if i else 0 : until[i]] for i in np.flatnonzero(np.isin(term, wanted))}
+                for item, kind, start, stop in find(postings, begins, values["n_words"].to_numpy()):
                     doc = np.searchsorted(begins, start, side="right") - 1
-                    columns = [values["doc_keys"].take(pa.array(doc)), pa.array(np.full(len(doc), item), pa.int32()), pa.array([kind] * len(doc), pa.string()), pa.array(start - begins[doc], pa.int64()), pa.array(stop - begins[doc], pa.int64())]
-                    yield pa.RecordBatch.from_arrays(columns, ["doc_key", "item", "kind", "start", "stop"])
+                    columns = [values["doc_keys"].take(pa.array(doc)), phrases.keys.take(pa.array(np.full(len(doc), item))), pa.array([kind] * len(doc), pa.string()), pa.array(start - begins[doc], pa.int64()), pa.array(stop - begins[doc], pa.int64())]
+                    yield pa.RecordBatch.from_arrays(columns, ["doc_key", "item_key", "kind", "start", "stop"])
 
-    return index.mapInArrow(match, f"doc_key {key_type}, item int, kind string, start long, stop long")
+    return index.mapInArrow(match, f"doc_key {key_type}, item_key {item_type}, kind string, start long, stop long")
 
 
-def phrase_matches(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item_key: str = "item_id", item_text: str = "text", size: int = 10, words_at_once: int = 5_000_000) -> tuple[DataFrame, DataFrame]:
+def phrase_matches(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item_key: str = "item_id", item_text: str = "text", size: int = 10, words_at_once: int = 200_000) -> tuple[DataFrame, DataFrame]:
     """Documents with their number of words, and every match of an item in them.
 
     The first frame has ``doc_key`` and ``n_words`` for each row of ``docs``; the second
     ``doc_key``, ``item_key``, ``kind``, ``start`` and ``stop`` (see :func:`search`).
     Windows have ``size`` words. The searched items are held in memory in parts of about
-    ``words_at_once`` words, one part after the other, so their number is not limited.
+    ``words_at_once`` words, one part after the other, each searched in the same stored index;
+    so their number is not limited.
     Items with a NULL or empty text, or without words, match nothing.
     """
     items = items.select(F.col(item_key).alias("item_key"), F.col(item_text).alias("item_text"))
     chars = items.agg(F.sum(F.length("item_text"))).first()[0] or 0
     parts = 1 + chars // (6 * words_at_once)
-    item_type = items.schema["item_key"].dataType
-    found, documents = None, None
+    item_type = items.schema["item_key"].dataType.simpleString()
+    index = stored(build_index(docs, key, text), "phrase-index")
+    found = []
     for part in range(parts):
-        here = items if parts == 1 else items.where(F.pmod(F.xxhash64("item_key", "item_text"), F.lit(parts)) == part)
-        phrases = Phrases.of([tuple(r) for r in here.collect()], size)
-        index = stored(build_index(docs, phrases.terms, key, text), "phrase-index")
-        matches = search(index, phrases, term_counts(index))
-        names = F.udf(phrases.items.__getitem__, item_type)
-        matches = matches.select("doc_key", names("item").alias("item_key"), "kind", "start", "stop")
-        if parts > 1:
-            matches = stored(matches, "phrase-matches")
-        found = matches if found is None else found.unionByName(matches)
-        if documents is None:
-            documents = index.select(F.explode(F.arrays_zip("doc_keys", "n_words")).alias("x")).select(F.col("x.doc_keys").alias("doc_key"), F.col("x.n_words").cast("long").alias("n_words"))
-    return documents, found
+        here = items.where(F.pmod(F.xxhash64("item_key", "item_text"), F.lit(parts)) == part).toArrow()
+        phrases = Phrases.of(here["item_key"].combine_chunks(), here["item_text"].to_pylist(), size)
+        matches = search(index, phrases, item_type)
+        found.append(matches if parts == 1 else stored(matches, "phrase-matches"))
+    documents = index.select(F.explode(F.arrays_zip("doc_keys", "n_words")).alias("x")).select(F.col("x.doc_keys").alias("doc_key"), F.col("x.n_words").cast("long").alias("n_words"))
+    return documents, reduce(DataFrame.unionByName, found)
 
 
 def contamination(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
