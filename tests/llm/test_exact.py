@@ -142,6 +142,14 @@ def test_benchmark_words_against_brute_force(spark, odd):
     assert not found
 
 
+def test_items_searched_in_parts_give_the_same_matches(spark):
+    texts = [" ".join(made_up(60, WORDS[:80], i)) for i in range(12)]
+    docs = spark.createDataFrame([(i, f"{t} end") for i, t in enumerate(texts)], "doc_id long, text string")
+    items = spark.createDataFrame([(f"i{i}", t[: 40 + 20 * i]) for i, t in enumerate(texts[:6])], "item_id string, text string")
+    whole, parts = (phrase_index.phrase_matches(docs, items, words_at_once=n)[1].collect() for n in (1000, 40))
+    assert sorted(whole) == sorted(parts) and {r.item_key for r in whole} == {f"i{i}" for i in range(6)}
+
+
 def test_near_matches_stay_within_a_document(spark):
     item = made_up(10, WORDS, 3)
     texts = [" ".join(item[:2]), " ".join(item[2:4]), None, " ".join(made_up(30, ["other"], 1)), " ".join(reversed(item[:4]))]
@@ -274,8 +282,27 @@ def test_shards_are_whole_gapless_and_grow_into_the_new_one(spark, odd):
 
 
 def test_written_shards_keep_every_row(spark, odd, tmp_path):
-    shards.write_shards(odd.drop("shard"), f"{tmp_path}/out", 3)
-    assert spark.read.parquet(f"{tmp_path}/out").count() == odd.count()
+    shards.write_shards(odd, f"{tmp_path}/out", 3)
+    written = spark.read.parquet(f"{tmp_path}/out")
+    assert written.columns == [*odd.columns, "shard_"] and written.drop("shard_").exceptAll(odd).count() == 0 and written.count() == odd.count()
+
+
+def test_the_seed_alone_decides_the_order_of_shards(spark):
+    docs = spark.range(2000).selectExpr("id doc_id", "repeat('text ', 20) text")
+
+    def order(seed=0):
+        return {r.row.doc_id: (r["shard"], r.slot) for r in shards.shuffled_shards(docs, 4, seed=seed, bucket_bytes=8000).collect()}
+
+    first = order()
+    before = {name: spark.conf.get(name) for name in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        assert order() == first
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert order(seed=1) != first
 
 
 def test_fingerprints_find_edited_texts(spark, odd):
