@@ -72,7 +72,8 @@ class Restorer(dict):
 
     def __missing__(self, disguised: str) -> str:
         plain = re.sub(r"[ ._-]|(?<=\w)\*(?=\w\*|\w$)", "", disguised) if re.fullmatch(r".(?:[ ._*-].)+", disguised) else disguised
-        paths: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+        # The best way to each pair of last letters: its log probability, and its letters as a chain back to the start.
+        paths: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
         for run in re.finditer(r"(.)\1*", plain, re.DOTALL):
             choices = []
             for letter in LOOKALIKES.get(run[1], run[1]):
@@ -80,8 +81,8 @@ class Restorer(dict):
                 choices.append((cost - (len(run[0]) > 1), letter))
                 if len(run[0]) > 1:
                     choices.append((cost - (len(run[0]) > 2), letter * 2))
-            following: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (log, word) in paths.items():
+            following: dict[tuple[int, int], tuple[float, tuple]] = {}
+            for (a, b), (log, chain) in paths.items():
                 for cost, letters in choices:
                     total, x, y = log + cost, a, b
                     for letter in letters:
@@ -89,9 +90,14 @@ class Restorer(dict):
                         total += self.model[x][y][c]
                         x, y = y, c
                     if (x, y) not in following or total > following[x, y][0]:
-                        following[x, y] = total, word + letters
+                        following[x, y] = total, (letters, chain)
             paths = following
-        word = max((log + self.model[a][b][0], word) for (a, b), (log, word) in paths.items())[1]
+        last = max(paths, key=lambda pair: (paths[pair][0] + self.model[pair[0]][pair[1]][0], pair))
+        chain, found = paths[last][1], []
+        while chain:
+            letters, chain = chain
+            found.append(letters)
+        word = "".join(reversed(found))
         if len(disguised) <= 64:
             if len(self) >= _KEPT_WORDS:
                 self.clear()
@@ -146,10 +152,10 @@ def fit(docs: DataFrame, labels: DataFrame, folds: int, fold: int, rows: int = 2
 
     Word beginnings that stand in at least ``least`` toxic texts, nine in ten of all texts
     that have them, are taken one after another as long as each explains ``least`` more
-    toxic texts. Without toxic labels the model knows none and gives every text the base score.
+    toxic texts. A text with several labels counts as toxic if one of them says so. Without toxic labels the model knows none and gives every text the base score.
     """
     letters = character_model(docs)
-    train = training_rows(docs, labels, "toxic", folds, fold, rows).dropDuplicates(["text"])
+    train = training_rows(docs, labels, "toxic", folds, fold, rows).groupBy("text").agg(F.max("label").alias("label"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restore, seen = Restorer(letters), (Counter(), Counter())
@@ -161,7 +167,7 @@ def fit(docs: DataFrame, labels: DataFrame, folds: int, fold: int, rows: int = 2
 
     counted = train.mapInArrow(count, "beginning string, toxic long, clean long").groupBy("beginning").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     sure = counted.where((F.col("toxic") >= least) & (F.col("toxic") >= 9 * F.col("clean")))
-    candidates = {r["beginning"]: (r["toxic"], r["clean"]) for r in sure.orderBy(F.desc("toxic"), F.desc(F.length("beginning")), "beginning").limit(rows).collect()}
+    candidates = {r["beginning"]: (r["toxic"], r["clean"]) for r in sure.collect()}
 
     @F.arrow_udf("array<string>")
     def among(texts: pa.Array) -> pa.Array:

@@ -1,5 +1,8 @@
 """Learned scores on labelled documents that the models have not seen, and on odd texts."""
 
+from itertools import product
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,3 +39,23 @@ def test_every_text_has_a_score(spark, module, score, label):
         scores = [r[0] for r in docs.select(score(F.col("text"), model)).collect()]
         assert len(scores) == 8 and all(0 <= x <= 1 for x in scores) and scores[5] == scores[6]
     assert docs.limit(0).select(score(F.col("text"), module.fit(docs.limit(0), labels, folds=3, fold=1))).count() == 0
+
+
+def test_restored_words_are_the_likeliest_of_all_readings():
+    rng = np.random.default_rng(3)
+    model = np.log(rng.dirichlet(np.ones(toxicity.N_CLASSES), (toxicity.N_CLASSES, toxicity.N_CLASSES))).astype(np.float32)
+    restore = toxicity.Restorer(model)
+
+    def log(letters):
+        places = [0, 0, *(ord(x) - 96 for x in letters), 0]
+        return sum(float(model[a][b][c]) for a, b, c in zip(places, places[1:], places[2:], strict=False))
+
+    # Made-up disguised words without repeats, so that every reading has one letter a symbol.
+    for disguised in ("h*ll0", "1d1ot", "s!*l|y", "*b*c*d"):
+        readings = ["".join(x) for x in product(*(toxicity.LOOKALIKES.get(c, c) for c in disguised.replace("ll", "l")))]
+        assert restore[disguised.replace("ll", "l")] == max(readings, key=log)
+
+
+def test_restoring_takes_time_in_proportion_to_length():
+    restore = toxicity.Restorer(np.zeros((toxicity.N_CLASSES,) * 3, np.float32))
+    assert len(restore["a1" * 500_000]) == 1_000_000
