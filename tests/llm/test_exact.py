@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from snapmetrics.llm import fingerprints, line_dedup, phrase_index, sampled_pieces, shards, shingle_join, token_counts, url_filter
+from snapmetrics.llm import components, fingerprints, line_dedup, phrase_index, sampled_pieces, shards, shingle_join, token_counts, url_filter
 from snapmetrics.llm.jobs import piece_model
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -245,9 +245,8 @@ def test_repeated_lines_against_all_pairs(spark, odd):
         for line in text.split("\n"):
             words = line.split(" ")
             near = any(line == e or min(len(words), len(e.split(" "))) >= 8 and words_apart(words, e.split(" ")) <= 1 for e in earlier)
-            if len(words) < 5 or not near:
+            if not line.strip() or not near:
                 kept.append(line)
-            if len(words) >= 5:
                 earlier.append(line)
         expected[key if known else None, text] = "\n".join(kept)
     result = line_dedup.without_repeated_lines(docs.withColumnRenamed("text", "body"), text="body")
@@ -262,8 +261,31 @@ def test_repeated_lines_with_few_spaces(spark):
     long = ["未经许可不得转载本网站的任何内容", "All rights reserved.", "ห้ามคัดลอกโดยไม่ได้รับอนุญาต"]
     short = ["目录", "Contents", "* * *"]
     docs = spark.createDataFrame([(i, "\n".join([*long, f"{i}", *short])) for i in range(3)], "doc_id long, text string")
-    found = {r.doc_id: r.text.split("\n") for r in line_dedup.without_repeated_lines(docs).collect()}
+    found = {r.doc_id: r.text.split("\n") for r in line_dedup.without_repeated_lines(docs, least_chars=12).collect()}
     assert found == {0: [*long, "0", *short], 1: ["1", *short], 2: ["2", *short]}
+    found = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()}
+    assert found == {0: "\n".join([*long, "0", *short]), 1: "1", 2: "2"}
+
+
+def test_every_removed_line_is_near_one_that_stays(spark):
+    words = made_up(12, WORDS, 5)
+    chain = [" ".join([*(f"new{j}" for j in range(i)), *words[i:]]) for i in range(9)]
+    docs = spark.createDataFrame(list(enumerate(chain)), "doc_id long, text string")
+    kept = {r.doc_id for r in line_dedup.without_repeated_lines(docs).collect() if r.text}
+    assert kept == {0, 2, 4, 6, 8}
+
+
+@pytest.mark.parametrize("held", [2, 200_000])
+def test_components_of_paths_stars_and_rings(spark, monkeypatch, held):
+    monkeypatch.setattr(components, "HELD_NODES", held)
+    path = [(i, i + 1) for i in range(100, 160)]
+    ring = [(i, i + 7) for i in range(200, 270, 7)] + [(200, 270)]
+    star = [(399, i) for i in range(300, 399)]
+    edges = [*path, *ring, *star, (500, 500), (path[3])]
+    for kind, name in (("long", int), ("string", str), ("binary", lambda x: str(x).encode())):
+        table = spark.createDataFrame([(name(a), name(b)) for a, b in edges], f"a {kind}, b {kind}").repartition(5)
+        found = {r.node if kind != "binary" else bytes(r.node): r.component if kind != "binary" else bytes(r.component) for r in components.connected_components(table).collect()}
+        assert found == {name(x): name(first) for first, nodes in ((100, path), (200, ring), (300, star)) for edge in nodes for x in edge}
 
 
 def test_shards_are_whole_gapless_and_grow_into_the_new_one(spark, odd):
