@@ -23,6 +23,8 @@ from .text import alnum_words
 
 #: Words after which a block of documents is closed.
 _BLOCK_WORDS = 1_000_000
+#: Blocks that a task holds in memory while it writes or reads the stored index.
+_BLOCKS_AT_ONCE = 4
 
 
 def term_ids(found: Iterable[bytes]) -> np.ndarray:
@@ -201,7 +203,7 @@ def phrase_matches(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
     chars = items.agg(F.sum(F.length("item_text"))).first()[0] or 0
     parts = 1 + chars // (6 * words_at_once)
     item_type = items.schema["item_key"].dataType.simpleString()
-    index = stored(build_index(docs, key, text), "phrase-index")
+    index = stored(build_index(docs, key, text), "phrase-index", _BLOCKS_AT_ONCE)
     found = []
     for part in range(parts):
         here = items.where(F.pmod(F.xxhash64("item_key", "item_text"), F.lit(parts)) == part).toArrow()

@@ -10,14 +10,19 @@ from pyspark.sql import functions as F
 from snapmetrics.session import shared_folder
 
 
-def stored(frame: DataFrame, name: str) -> DataFrame:
+def stored(frame: DataFrame, name: str, rows_at_once: int | None = None) -> DataFrame:
     """``frame`` written once below the shared folder and read back.
 
+    Writers and readers hold a row group in memory. By default one has 100 rows or more,
+    so frames with rows of several megabytes set ``rows_at_once``, the most rows of a group.
     The files stay, as later reads of the result need them; clear the folder when the
     job's results are written.
     """
     path = f"{shared_folder(frame.sparkSession)}/{name}-{uuid4().hex}"
-    frame.write.parquet(path)
+    writer = frame.write
+    if rows_at_once:
+        writer = writer.option("parquet.block.row.count.limit", rows_at_once)
+    writer.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -4,8 +4,11 @@ import hashlib
 import re
 import tracemalloc
 from itertools import combinations
+from urllib.parse import urlparse
 
 import pytest
+from pyarrow.parquet import ParquetFile
+from pyspark.sql import functions as F
 
 from snapmetrics.llm import components, fingerprints, line_dedup, phrase_index, sampled_pieces, shards, shingle_join, token_counts, url_filter
 from snapmetrics.llm.jobs import piece_model
@@ -353,3 +356,14 @@ def test_fingerprints_find_edited_texts(spark, odd):
 ])
 def test_empty_tables_give_empty_results(spark, run):
     assert run(spark.createDataFrame([], "doc_id long, text string"), spark).count() == 0
+
+
+def test_index_is_stored_in_small_row_groups(spark, monkeypatch):
+    monkeypatch.setattr(phrase_index, "_BLOCK_WORDS", 3)
+    docs = spark.range(40).select(F.col("id").alias("doc_id"), F.lit("one two three four").alias("text")).coalesce(1)
+    items = spark.createDataFrame([("a", "two three")], "item_id string, text string")
+    documents, found = phrase_index.phrase_matches(docs, items)
+    groups = [ParquetFile(urlparse(name).path).metadata for name in documents.inputFiles()]
+    assert sum(group.num_rows for group in groups) == 40
+    assert max(group.row_group(i).num_rows for group in groups for i in range(group.num_row_groups)) <= 4
+    assert found.where("kind = 'exact'").count() == 40
