@@ -1,5 +1,9 @@
 """Settings and plans that keep the memory of a task small on large tables."""
 
+from contextlib import redirect_stdout
+from io import StringIO
+
+from snapmetrics.operators.facts import distinct_follows, distinct_likes
 from snapmetrics.sources.tables import load_tables
 
 SHUFFLED = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -13,3 +17,13 @@ def test_loading_tables_bounds_task_sizes_that_the_session_leaves_open(spark, sc
     assert fresh.conf.get(SHUFFLED) == "8m"
     assert fresh.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
     assert tuned.conf.get(SHUFFLED) == "3m"
+
+
+def test_repeated_edges_are_grouped_after_the_shuffle_only(spark):
+    likes = spark.createDataFrame([(1, 2, None), (1, 2, None)], "user_id long, photo_id long, created_at timestamp_ntz")
+    follows = likes.withColumnsRenamed({"user_id": "follower_id", "photo_id": "followee_id"})
+    for distinct in (distinct_likes(likes), distinct_follows(follows)):
+        assert distinct.count() == 1
+        with redirect_stdout(StringIO()) as plan:
+            distinct.explain()
+        assert "Aggregate" not in plan.getvalue().split("Exchange", 1)[1]
