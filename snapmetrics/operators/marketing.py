@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from snapmetrics.functions import labels
 from snapmetrics.functions.numeric import ratio_units, round_ratio, weighted_units
 from snapmetrics.functions.ranking import with_rank
-from snapmetrics.operators.facts import distinct_likes, named_tag_uses
+from snapmetrics.operators.facts import distinct_likes, join_posts, named_tag_uses
 
 
 def _tenths_to_double(column):
@@ -112,9 +112,8 @@ def brand_ambassadors(lifetime: DataFrame, followers: DataFrame, ordered: bool =
 def user_tag_affinity(likes: DataFrame, comments: DataFrame, photo_tags: DataFrame, tags: DataFrame) -> DataFrame:
     """Likes and comments each account gave on posts carrying each hashtag.
 
-    Events are first folded to one row per (account, post); a post with many likers
-    stays a skewed join key, which adaptive execution splits at run time. An event
-    counts once for each tag on its post.
+    Events are first folded to one row per (account, post); those of a post with many
+    likers meet its tags in several tasks. An event counts once for each tag on its post.
     """
     events = (
         distinct_likes(likes)
@@ -128,7 +127,7 @@ def user_tag_affinity(likes: DataFrame, comments: DataFrame, photo_tags: DataFra
         .agg(F.sum("_l").alias("_l"), F.sum("_c").alias("_c"))
     )
     per_tag = (
-        events.join(named_tag_uses(photo_tags, tags).select("photo_id", "tag_name"), "photo_id")
+        join_posts(events, named_tag_uses(photo_tags, tags).select("photo_id", "tag_name"))
         .groupBy("user_id", "tag_name")
         .agg(
             F.sum("_l").cast("long").alias("total_likes_on_tag"),

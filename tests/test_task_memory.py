@@ -3,7 +3,9 @@
 from contextlib import redirect_stdout
 from io import StringIO
 
-from snapmetrics.operators.facts import distinct_follows, distinct_likes
+from pyspark.sql import functions as F
+
+from snapmetrics.operators.facts import distinct_follows, distinct_likes, join_posts
 from snapmetrics.sources.tables import load_tables
 
 SHUFFLED = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -27,3 +29,14 @@ def test_repeated_edges_are_grouped_after_the_shuffle_only(spark):
         with redirect_stdout(StringIO()) as plan:
             distinct.explain()
         assert "Aggregate" not in plan.getvalue().split("Exchange", 1)[1]
+
+
+def test_events_of_a_busy_post_are_joined_in_several_pieces(spark):
+    events = spark.range(20_000).select(F.col("id").alias("user_id"), F.when(F.col("id") % 4 > 0, 7).otherwise(F.col("id")).alias("photo_id"))
+    posts = spark.createDataFrame([(7, "a"), (7, "b"), (8, "a")], "photo_id long, tag string")
+    for how in ("inner", "left"):
+        dealt = join_posts(events, posts, how, per_piece=1_000)
+        assert sorted(dealt.collect(), key=str) == sorted(events.join(posts, "photo_id", how).collect(), key=str)
+        with redirect_stdout(StringIO()) as plan:
+            dealt.explain()
+        assert "_piece" in plan.getvalue()
