@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapmetrics.operators.facts import distinct_follows, distinct_likes
+from snapmetrics.operators.facts import distinct_follows, distinct_likes, join_posts
 
 
 def in_degrees(follows: DataFrame) -> DataFrame:
@@ -121,8 +121,8 @@ def engagement_reciprocity(photos: DataFrame, likes: DataFrame, comments: DataFr
     rows with a missing account or post, and posts absent from the photo table are
     left out; a post id listed twice with the same owner counts once.
 
-    Events meet their post's owner in a join on the post id, where adaptive execution
-    splits a viral post's partition. Engagement and follow edges are then keyed by the
+    Events meet their post's owner in a join on the post id, those of a viral post in
+    several tasks. Engagement and follow edges are then keyed by the
     unordered account pair and folded in one aggregation, so the connection test needs
     no join of the follow graph against itself or against the events, and a celebrity's
     rows spread over as many keys as it has partners. The last fold per account
@@ -140,7 +140,7 @@ def engagement_reciprocity(photos: DataFrame, likes: DataFrame, comments: DataFr
             F.col("user_id").alias("engager_id"), "photo_id", F.lit(0).alias("_l"), F.lit(1).alias("_c")
         )
     )
-    received = events.join(owners, "photo_id").where(F.col("engager_id") != F.col("owner_id"))
+    received = join_posts(events, owners, account="engager_id").where(F.col("engager_id") != F.col("owner_id"))
     lo = F.least("owner_id", "engager_id")
     to_lo = F.col("owner_id") == lo
     engagement_rows = received.select(
