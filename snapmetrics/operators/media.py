@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from snapmetrics.functions.numeric import round_ratio
 from snapmetrics.operators.activity import user_activity_summary, user_activity_type
-from snapmetrics.operators.facts import distinct_likes, photo_engagement
+from snapmetrics.operators.facts import distinct_likes, join_posts, photo_engagement
 
 
 def _with_type(posts: DataFrame, media: DataFrame) -> DataFrame:
     """``posts`` with the ``media_type`` of their ``photo_id``; 'unknown' where nothing is known."""
     types = media.where("photo_id is not null").groupBy("photo_id").agg(F.min(F.lower(F.trim("media_type"))).alias("media_type"))
-    return posts.join(types, "photo_id", "left").withColumn("media_type", F.coalesce("media_type", F.lit("unknown")))
+    return join_posts(posts, types, "left").withColumn("media_type", F.coalesce("media_type", F.lit("unknown")))
 
 
 def content_type_engagement(users: DataFrame, photos: DataFrame, likes: DataFrame, comments: DataFrame, media: DataFrame) -> DataFrame:
