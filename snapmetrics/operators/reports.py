@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapmetrics.operators import activity, engagement, graph, marketing
-from snapmetrics.operators.facts import distinct_likes, photo_engagement, tag_uses
+from snapmetrics.operators.facts import distinct_likes, join_posts, photo_engagement, tag_uses
 from snapmetrics.sources.tables import SocialTables
 
 
@@ -37,7 +37,7 @@ def campaign_hashtag_report(
     def reach(events: DataFrame, name: str) -> DataFrame:
         pairs = events.where(F.col("user_id").isNotNull()).select("photo_id", "user_id").distinct()
         return (
-            pairs.join(uses, "photo_id")
+            join_posts(pairs, uses)
             .select("tag_id", "user_id")
             .distinct()
             .groupBy("tag_id")
