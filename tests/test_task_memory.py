@@ -2,13 +2,18 @@
 
 from contextlib import redirect_stdout
 from io import StringIO
+from pathlib import Path
+from urllib.parse import urlparse
+from urllib.request import url2pathname
 
 from pyspark.sql import functions as F
 
 from snapmetrics.operators.facts import distinct_follows, distinct_likes, join_posts
+from snapmetrics.session import checkpoint
 from snapmetrics.sources.tables import load_tables
 
 SHUFFLED = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 def test_loading_tables_bounds_task_sizes_that_the_session_leaves_open(spark, scratch):
@@ -21,6 +26,20 @@ def test_loading_tables_bounds_task_sizes_that_the_session_leaves_open(spark, sc
     assert tuned.conf.get(SHUFFLED) == "3m"
 
 
+def test_large_shuffles_are_split_however_few_partitions_the_session_has(spark, scratch):
+    few, many, tuned = (spark.newSession() for _ in range(3))
+    few.conf.set("spark.sql.shuffle.partitions", "2")
+    many.conf.set("spark.sql.shuffle.partitions", "5000")
+    tuned.conf.set(FIRST_PARTITIONS, "7")
+    for session in (few, many, tuned):
+        load_tables(session, scratch)
+    few.conf.set(SHUFFLED, "64k")
+    few.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
+    assert few.range(200_000).repartition("id").rdd.getNumPartitions() > 2
+    assert many.conf.get(FIRST_PARTITIONS, None) in (None, "5000")
+    assert tuned.conf.get(FIRST_PARTITIONS) == "7"
+
+
 def test_repeated_edges_are_grouped_after_the_shuffle_only(spark):
     likes = spark.createDataFrame([(1, 2, None), (1, 2, None)], "user_id long, photo_id long, created_at timestamp_ntz")
     follows = likes.withColumnsRenamed({"user_id": "follower_id", "photo_id": "followee_id"})
