@@ -59,3 +59,11 @@ def test_events_of_a_busy_post_are_joined_in_several_pieces(spark):
         with redirect_stdout(StringIO()) as plan:
             dealt.explain()
         assert "_piece" in plan.getvalue()
+
+
+def test_checkpoints_take_little_more_space_than_their_values(spark):
+    rows = spark.range(100_000).select("id", F.lit(1).cast("long").alias("a"), F.lit(None).cast("long").alias("b"))
+    kept = checkpoint(rows)
+    assert kept.exceptAll(rows).count() == rows.exceptAll(kept).count() == 0
+    files = [Path(url2pathname(urlparse(file).path)) for file in kept.inputFiles()]
+    assert 0 < sum(file.stat().st_size for file in files) < 1_000_000
