@@ -1,6 +1,7 @@
 """Stored copies of the tables: consistent snapshots and lossless text exports. All rows are made up for the tests."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
@@ -55,6 +56,14 @@ def test_text_exports_keep_every_value(spark, scratch, fmt):
     assert profile["photo_id"] == (len(rows), 2, 1, None)
 
 
+@pytest.mark.parametrize("fmt", text_files.FORMATS)
+def test_text_exports_are_compressed(spark, scratch, fmt):
+    likes = frame(spark, "likes", [(i, 7, T0) for i in range(5_000)]).coalesce(1)
+    text_files.write_text(likes, f"{scratch}/likes.{fmt}", fmt)
+    assert sum(f.stat().st_size for f in Path(scratch).rglob("part-*")) < 50_000
+    assert load_tables(spark, scratch, fmt).likes.exceptAll(likes).count() == 0
+
+
 def test_loaded_exports_equal_the_tables_they_were_written_from(spark, data_root, scratch):
     source = load_tables(spark, f"{data_root}/odd")
     for fmt in text_files.FORMATS:
