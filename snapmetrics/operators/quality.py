@@ -73,9 +73,14 @@ def null_timestamp_rows(tables: SocialTables) -> DataFrame:
 
 
 def _duplicates(frame: DataFrame, exact: list[str], folded: str) -> DataFrame:
-    """Groups of rows equal on ``exact`` and on ``folded`` ignoring case, held more than once."""
+    """Groups of rows equal on ``exact`` and on ``folded`` ignoring case, held more than once.
+
+    Most groups have one row, so they are dealt out first: grouping them in the task that reads a file would fill its memory.
+    """
     return (
-        frame.groupBy(*exact, F.lower(F.col(folded)).alias("_folded"))
+        frame.select(*exact, folded, F.lower(F.col(folded)).alias("_folded"))
+        .repartition(*exact, "_folded")
+        .groupBy(*exact, "_folded")
         .agg(F.min(folded).alias(folded), F.count(F.lit(1)).alias("n"))
         .where(F.col("n") > 1)
         .select(*exact, folded, "n")
@@ -100,7 +105,8 @@ def duplicate_usernames(users: DataFrame) -> DataFrame:
 def key_violations(tables: SocialTables) -> DataFrame:
     """For each declared key and the unique tag name: key values held by more than one row.
 
-    NULL counts as one value. Every check gives exactly one row, zero included.
+    NULL counts as one value. Every check gives exactly one row, zero included. Most keys come once, so they are dealt out
+    before they are grouped.
     """
     checks = [(name, list(TABLES[name].key), False) for name in SOCIAL_TABLES]
     checks.insert(checks.index(("tags", ["id"], False)) + 1, ("tags", ["tag_name"], True))
@@ -109,7 +115,9 @@ def key_violations(tables: SocialTables) -> DataFrame:
         frame = tables.table(name)
         columns = [F.lower(F.col(c)).alias(c) for c in key] if fold else [F.col(c) for c in key]
         frames.append(
-            frame.groupBy(*columns)
+            frame.select(*columns)
+            .repartition(*key)
+            .groupBy(*key)
             .agg(F.count(F.lit(1)).alias("_n"))
             .where(F.col("_n") > 1)
             .agg(F.count(F.lit(1)).alias("duplicate_keys"))

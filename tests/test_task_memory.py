@@ -8,9 +8,11 @@ from urllib.request import url2pathname
 
 from pyspark.sql import functions as F
 
+from snapmetrics.operators import quality
 from snapmetrics.operators.facts import distinct_follows, distinct_likes, join_posts
 from snapmetrics.session import checkpoint
 from snapmetrics.sources.tables import load_tables
+from tests.builders import T0, tables, users
 
 SHUFFLED = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
@@ -50,6 +52,17 @@ def test_repeated_edges_are_grouped_after_the_shuffle_only(spark):
         assert "Aggregate" not in plan.getvalue().split("Exchange", 1)[1]
 
 
+def test_audited_keys_and_texts_are_grouped_after_the_shuffle_only(spark):
+    t = tables(spark, users=users(3), comments=[(1, "Nice", 1, 1, T0), (2, "nice", 1, 1, T0)])
+    for found in (quality.duplicate_comments(t.comments), quality.key_violations(t)):
+        with redirect_stdout(StringIO()) as plan:
+            found.explain()
+        for shuffled in plan.getvalue().split("REPARTITION_BY_COL")[1:]:
+            assert "Aggregate" not in shuffled.split("Exchange")[0]
+        assert "REPARTITION_BY_COL" in plan.getvalue()
+    assert [tuple(r) for r in quality.duplicate_comments(t.comments).collect()] == [(1, 1, "Nice", 2)]
+
+
 def test_events_of_a_busy_post_are_joined_in_several_pieces(spark):
     events = spark.range(20_000).select(F.col("id").alias("user_id"), F.when(F.col("id") % 4 > 0, 7).otherwise(F.col("id")).alias("photo_id"))
     posts = spark.createDataFrame([(7, "a"), (7, "b"), (8, "a")], "photo_id long, tag string")
